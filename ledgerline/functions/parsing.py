@@ -29,8 +29,14 @@ def event_time(text: str | Column) -> Column:
     return F.when(t.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(with_offset))
 
 
+# Bare non-finite number tokens (NaN, Infinity) in value position, which producers emit
+# for non-finite doubles and the payload parser accepts.
+NON_FINITE_TOKEN_PATTERN = r"(?<=[:\[,]\s{0,16})-?(NaN|Infinity)(?=\s*[,}\]])"
+
+
 def is_json_text(text: str | Column) -> Column:
-    """True for complete JSON text of any kind, false otherwise, NULL for NULL input."""
+    """True for complete JSON text of any kind (object, array or literal), false for empty,
+    truncated or other text, NULL for NULL input. Non-finite number tokens count as numbers."""
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(t)
-    return F.when(t.isNotNull(), parsed.isNotNull() | (F.trim(t) == F.lit("null")))
+    finite = F.regexp_replace(t, NON_FINITE_TOKEN_PATTERN, "0")
+    return F.when(t.isNotNull(), F.try_parse_json(finite).isNotNull())

@@ -16,6 +16,7 @@ from ledgerline import config
 from ledgerline.operators.windows import window_stats
 from ledgerline.plans.pipeline import (
     ENRICHED_COLUMNS,
+    ENRICHED_LOG_SQL,
     ENRICHED_TABLE_SCHEMA,
     checked,
     dead_letters,
@@ -92,3 +93,11 @@ def read_enriched_partition(
     table_order = [f.name for f in ENRICHED_TABLE_SCHEMA.fields]
     write_partitioned(rows.select(*table_order), outputs.enriched, ENRICHED_PARTITIONS)
     return read_partition(spark, outputs.enriched, date, region)
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+
+BACKFILL_FROM_TOPIC_SQL = ENRICHED_LOG_SQL
+
+READ_ENRICHED_PARTITION_SQL = f"""SELECT * FROM ({ENRICHED_LOG_SQL})
+WHERE processing_date = DATE '2026-03-04' AND region = 'EU-WEST'"""

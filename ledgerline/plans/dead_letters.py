@@ -104,3 +104,40 @@ def dead_letter_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records and distinct accounts per reason over the dead-letter topic."""
     return summarize(decode_dead_letters(dead_letter_records(spark, data_dir)))
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+
+_DLQ_CTES = """
+d AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM dlq_log
+), f AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(j, '$.partition') IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.partition' AS INTEGER) END
+      AS source_partition,
+    CASE WHEN json_type(j, '$.offset') IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.offset' AS BIGINT) END
+      AS source_offset,
+    CASE WHEN json_type(j, '$.transaction_id') = 'VARCHAR' THEN j ->> '$.transaction_id' END AS transaction_id,
+    CASE WHEN json_type(j, '$.account_id') = 'VARCHAR' THEN j ->> '$.account_id' END AS account_id,
+    CASE WHEN json_type(j, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j ->> '$.amount' AS DOUBLE) END
+      AS amount,
+    CASE WHEN json_type(j, '$.currency') = 'VARCHAR' THEN j ->> '$.currency' END AS currency,
+    CASE WHEN json_type(j, '$.transaction_type') = 'VARCHAR' THEN j ->> '$.transaction_type' END
+      AS transaction_type,
+    CASE WHEN json_type(j, '$.region') = 'VARCHAR' THEN j ->> '$.region' END AS region,
+    try_cast(j ->> '$.event_ts' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_ts,
+    try_cast(j ->> '$.ingest_ts' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ingest_ts,
+    coalesce(CASE WHEN json_type(j, '$.dq_reason') = 'VARCHAR' THEN j ->> '$.dq_reason' END,
+             upper(CASE WHEN json_type(j, '$.reason') = 'VARCHAR' THEN j ->> '$.reason' END)) AS dq_reason,
+    coalesce(json_type(j, '$.raw_payload') IS NOT NULL AND json_type(j, '$.raw_payload') <> 'NULL', false)
+      AS has_raw_payload
+  FROM d
+)"""
+
+DEAD_LETTER_DECODE_SQL = f"""WITH {_DLQ_CTES}
+SELECT * FROM f"""
+
+DEAD_LETTER_SUMMARY_SQL = f"""WITH {_DLQ_CTES}
+SELECT dq_reason, count(*) AS records, count(DISTINCT account_id) AS accounts FROM f GROUP BY dq_reason"""

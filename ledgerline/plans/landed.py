@@ -15,7 +15,7 @@ from ledgerline.operators.codec import keyed_json, with_event_time
 from ledgerline.operators.enrich import enrich, with_time_parts
 from ledgerline.operators.quality import check, invalid_rows, valid_rows
 from ledgerline.operators.windows import window_stats
-from ledgerline.plans.pipeline import landed
+from ledgerline.plans.pipeline import LANDED_CTES, landed
 from ledgerline.session import RunFolders
 from ledgerline.sources.log import write_log
 from ledgerline.sources.tables import write_partitioned
@@ -116,3 +116,33 @@ def publish_landed(
         return records
     published = spark.read.parquet(target)
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+
+_COLS = ", ".join(f'"{c}"' for c in COLUMNS)
+
+DQ_VALID_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, event_ts, dq_status FROM checked WHERE is_valid"""
+
+DQ_INVALID_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, event_ts, dq_status, dq_reason FROM checked WHERE NOT is_valid"""
+
+RISK_SCORE_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, risk_score FROM enriched"""
+
+FX_NORMALIZE_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, amount_usd FROM enriched"""
+
+TIME_PARTS_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, event_ts, processing_date, processing_hour FROM enriched"""
+
+ENRICH_LANDED_SQL = f"""WITH {LANDED_CTES}
+SELECT {_COLS}, event_ts, dq_status, risk_score, amount_usd, processing_date, processing_hour FROM enriched"""
+
+LANDED_WINDOW_STATS_SQL = f"""WITH {LANDED_CTES}
+SELECT window_start, window_end, merchant, region, transaction_type,
+       count(transaction_id) AS tx_count, sum(amount_usd) AS total_volume_usd,
+       sum(amount_usd) / count(transaction_id) AS avg_amount_usd, max(risk_score) AS max_risk_score,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count
+FROM enriched GROUP BY window_start, window_end, merchant, region, transaction_type"""

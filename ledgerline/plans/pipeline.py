@@ -113,3 +113,98 @@ def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed landed transaction table."""
     return read_table(spark, data_dir, "txn_landed")
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# Independent statements of what the stages compute, written for DuckDB over the same
+# Parquet tables registered as views under their names. The tests compare the Spark jobs
+# with them. Times are naive UTC timestamps.
+
+_TEXT_FIELD = "CASE WHEN json_type(j, '$.{0}') = 'VARCHAR' THEN j ->> '$.{0}' END AS {1}"
+
+LOG_PARSED_CTES = (
+    """
+raw AS (
+  SELECT "partition", "offset", decode(key) AS kafka_key, decode(value) AS payload,
+         "timestamp" AT TIME ZONE 'UTC' AS kafka_ts, value
+  FROM txn_log
+),
+obj AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS j
+  FROM raw
+),
+parsed AS (
+  SELECT "partition", "offset", kafka_key, kafka_ts, payload, value,
+    """
+    + ",\n    ".join(
+        _TEXT_FIELD.format(f, f if f != "timestamp" else '"timestamp"')
+        for f in ["transaction_id", "account_id", "merchant"]
+    )
+    + """,
+    CASE WHEN json_type(j, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(j ->> '$.amount' AS DOUBLE)
+         WHEN json_type(j, '$.amount') = 'VARCHAR' AND j ->> '$.amount' = 'NaN' THEN CAST('NaN' AS DOUBLE)
+    END AS amount,
+    """
+    + ",\n    ".join(
+        _TEXT_FIELD.format(f, f if f != "timestamp" else '"timestamp"')
+        for f in ["currency", "transaction_type", "region", "timestamp"]
+    )
+    + """,
+    CASE WHEN json_type(j, '$.is_flagged') = 'BOOLEAN' THEN CAST(j ->> '$.is_flagged' AS BOOLEAN) END AS is_flagged,
+    CASE WHEN json_type(j, '$.metadata') = 'OBJECT' THEN j -> '$.metadata' END AS metadata
+  FROM obj
+)"""
+)
+
+# Event time: ISO-8601 date-time text, offset applied, no offset read as UTC, else NULL.
+EVENT_TS_SQL = """CASE WHEN regexp_full_match("timestamp",
+      '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?')
+    THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\\d{2}:\\d{2})$') THEN "timestamp"
+                       ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"""
+
+CHECK_CTES_TEMPLATE = """
+timed AS (SELECT *, {event_ts} AS event_ts FROM {source}),
+flags AS (
+  SELECT *,
+    transaction_id IS NOT NULL AND account_id IS NOT NULL AS ids_ok,
+    coalesce(amount IS NOT NULL AND NOT isnan(amount) AND amount BETWEEN 0.01 AND 1000000, false) AS amount_ok,
+    coalesce(currency IN ('USD', 'EUR', 'GBP', 'JPY', 'CAD', 'AUD'), false) AS currency_ok,
+    coalesce(transaction_type IN ('PURCHASE', 'REFUND', 'TRANSFER', 'WITHDRAWAL', 'DEPOSIT'), false) AS type_ok,
+    event_ts IS NOT NULL AS time_ok
+  FROM timed
+),
+checked AS (
+  SELECT *,
+    ids_ok AND amount_ok AND currency_ok AND type_ok AND time_ok AS is_valid,
+    CASE WHEN amount IS NOT NULL AND NOT amount_ok THEN 'AMOUNT_OUT_OF_RANGE'
+         WHEN currency IS NOT NULL AND NOT currency_ok THEN 'INVALID_CURRENCY'
+         WHEN transaction_type IS NOT NULL AND NOT type_ok THEN 'INVALID_TRANSACTION_TYPE'
+         WHEN NOT (ids_ok AND amount_ok AND currency_ok AND type_ok AND time_ok) THEN 'MISSING_REQUIRED_FIELD'
+    END AS dq_reason,
+    CASE WHEN ids_ok AND amount_ok AND currency_ok AND type_ok AND time_ok THEN 'VALID' ELSE 'INVALID' END AS dq_status
+  FROM flags
+),
+enriched AS (
+  SELECT *,
+    CASE WHEN coalesce(is_flagged, false) THEN 0.9::DOUBLE WHEN amount > 10000 THEN 0.7::DOUBLE
+         WHEN amount > 1000 THEN 0.4::DOUBLE ELSE 0.1::DOUBLE END AS risk_score,
+    CASE currency WHEN 'EUR' THEN amount * 1.08::DOUBLE WHEN 'GBP' THEN amount * 1.27::DOUBLE
+                  WHEN 'JPY' THEN amount * 0.0067::DOUBLE WHEN 'CAD' THEN amount * 0.74::DOUBLE
+                  WHEN 'AUD' THEN amount * 0.65::DOUBLE ELSE amount END AS amount_usd,
+    CAST(event_ts AS DATE) AS processing_date,
+    CAST(hour(event_ts) AS INTEGER) AS processing_hour,
+    make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % 300000000) AS window_start,
+    make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % 300000000 + 300000000) AS window_end
+  FROM checked WHERE is_valid
+)"""
+
+# The whole retained topic parsed, checked and enriched: CTEs raw ... enriched.
+LOG_CTES = LOG_PARSED_CTES + "," + CHECK_CTES_TEMPLATE.format(event_ts=EVENT_TS_SQL, source="parsed")
+
+# The landed table checked and enriched: CTEs timed ... enriched.
+LANDED_CTES = CHECK_CTES_TEMPLATE.format(event_ts=EVENT_TS_SQL, source="txn_landed")
+
+ENRICHED_SELECT = ", ".join(f'"{c}"' for c in ENRICHED_COLUMNS)
+
+# Enriched rows of the whole topic: the rows the streaming job writes.
+ENRICHED_LOG_SQL = f"WITH {LOG_CTES}\nSELECT {ENRICHED_SELECT} FROM enriched"

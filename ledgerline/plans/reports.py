@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import top_n, top_n_per_group
-from ledgerline.plans.pipeline import enriched_log
+from ledgerline.plans.pipeline import LOG_CTES, enriched_log
 
 
 def _flagged() -> F.Column:
@@ -147,3 +147,85 @@ def refund_ratio_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ratio = F.when(F.col("purchase_usd") != 0, F.col("refund_usd") / F.col("purchase_usd"))
     return per_merchant.withColumn("refund_ratio", ratio)
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+
+DAILY_REGION_VOLUME_SQL = f"""WITH {LOG_CTES}
+SELECT processing_date, region, transaction_type, count(*) AS tx_count, sum(amount_usd) AS volume_usd,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count, count(DISTINCT account_id) AS accounts
+FROM enriched GROUP BY processing_date, region, transaction_type"""
+
+HOURLY_VOLUME_PROFILE_SQL = f"""WITH {LOG_CTES}
+SELECT processing_hour, count(*) AS tx_count, sum(amount_usd) AS volume_usd,
+       sum(amount_usd) / count(*) AS avg_amount_usd, count(DISTINCT processing_date) AS days
+FROM enriched GROUP BY processing_hour"""
+
+TOP_MERCHANTS_BY_VOLUME_SQL = f"""WITH {LOG_CTES},
+per_day AS (
+  SELECT processing_date, merchant, sum(amount_usd) AS volume_usd, count(*) AS tx_count
+  FROM enriched WHERE merchant IS NOT NULL GROUP BY processing_date, merchant
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY processing_date
+                                    ORDER BY volume_usd DESC, merchant) AS INTEGER) AS rank
+  FROM per_day
+)
+SELECT processing_date, rank, merchant, volume_usd, tx_count FROM ranked WHERE rank <= 10"""
+
+ACCOUNT_ACTIVITY_SQL = f"""WITH {LOG_CTES}
+SELECT account_id, count(*) AS tx_count, sum(amount_usd) AS volume_usd, min(event_ts) AS first_event_ts,
+       max(event_ts) AS last_event_ts, count(DISTINCT merchant) AS merchants,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count, max(risk_score) AS max_risk_score
+FROM enriched GROUP BY account_id"""
+
+TOP_ACCOUNTS_BY_COUNT_SQL = f"""WITH {LOG_CTES},
+per_account AS (SELECT account_id, count(*) AS tx_count FROM enriched GROUP BY account_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY tx_count DESC, account_id) AS INTEGER) AS rank
+  FROM per_account
+)
+SELECT rank, account_id, tx_count, tx_count / (SELECT count(*) FROM enriched) AS share
+FROM ranked WHERE rank <= 20"""
+
+FLAGGED_TRANSACTIONS_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", "offset", transaction_id, account_id, merchant, event_ts, amount_usd, risk_score
+FROM enriched WHERE is_flagged"""
+
+RISK_TIER_DISTRIBUTION_SQL = f"""WITH {LOG_CTES},
+per_tier AS (
+  SELECT processing_date, risk_score, count(*) AS tx_count, sum(amount_usd) AS volume_usd
+  FROM enriched GROUP BY processing_date, risk_score
+)
+SELECT processing_date, risk_score, tx_count, volume_usd,
+       tx_count / sum(tx_count) OVER (PARTITION BY processing_date) AS share
+FROM per_tier"""
+
+CURRENCY_MIX_SQL = f"""WITH {LOG_CTES},
+per_currency AS (
+  SELECT currency, count(*) AS tx_count, sum(amount) AS amount_total, sum(amount_usd) AS volume_usd
+  FROM enriched GROUP BY currency
+)
+SELECT currency, tx_count, amount_total, volume_usd, volume_usd / sum(volume_usd) OVER () AS share_usd
+FROM per_currency"""
+
+TYPE_MIX_BY_REGION_SQL = f"""WITH {LOG_CTES},
+per_type AS (
+  SELECT region, transaction_type, count(*) AS tx_count, sum(amount_usd) AS volume_usd
+  FROM enriched GROUP BY region, transaction_type
+)
+SELECT region, transaction_type, tx_count, volume_usd,
+       tx_count / sum(tx_count) OVER (PARTITION BY region) AS count_share,
+       volume_usd / sum(volume_usd) OVER (PARTITION BY region) AS volume_share
+FROM per_type"""
+
+REFUND_RATIO_BY_MERCHANT_SQL = f"""WITH {LOG_CTES},
+per_merchant AS (
+  SELECT merchant,
+         coalesce(sum(amount_usd) FILTER (WHERE transaction_type = 'PURCHASE'), 0) AS purchase_usd,
+         coalesce(sum(amount_usd) FILTER (WHERE transaction_type = 'REFUND'), 0) AS refund_usd,
+         count(*) FILTER (WHERE transaction_type = 'REFUND') AS refunds
+  FROM enriched WHERE transaction_type IN ('PURCHASE', 'REFUND') GROUP BY merchant
+)
+SELECT merchant, purchase_usd, refund_usd, refunds,
+       CASE WHEN purchase_usd <> 0 THEN refund_usd / purchase_usd END AS refund_ratio
+FROM per_merchant"""

@@ -18,7 +18,7 @@ from ledgerline.operators.codec import decode_envelope, parse_payload, with_even
 from ledgerline.operators.gaps import offset_gaps as find_offset_gaps
 from ledgerline.operators.quality import rule_flags
 from ledgerline.operators.windows import assign_window, window_stats
-from ledgerline.plans.pipeline import checked, enriched, log_records
+from ledgerline.plans.pipeline import EVENT_TS_SQL, LOG_CTES, LOG_PARSED_CTES, checked, enriched, log_records
 
 PARSED_COLUMNS = ["partition", "offset", "kafka_key", "kafka_ts", *config.TRANSACTION_COLUMNS]
 
@@ -274,3 +274,118 @@ def rejects_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges inside each log partition: the data-loss signal."""
     return find_offset_gaps(log_records(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+
+DECODE_ENVELOPE_SQL = """
+SELECT decode(key) AS kafka_key, decode(value) AS payload, "partition", "offset",
+       "timestamp" AT TIME ZONE 'UTC' AS kafka_ts
+FROM txn_log"""
+
+PARSE_PAYLOAD_SQL = f"""WITH {LOG_PARSED_CTES}
+SELECT "partition", "offset", kafka_key, kafka_ts, transaction_id, account_id, merchant, amount, currency,
+       transaction_type, region, "timestamp", is_flagged
+FROM parsed"""
+
+PARSE_EVENT_TIME_SQL = f"""WITH {LOG_PARSED_CTES}
+SELECT "partition", "offset", "timestamp", {EVENT_TS_SQL} AS event_ts FROM parsed"""
+
+DQ_RULE_FLAGS_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", "offset", ids_ok, amount_ok, currency_ok, type_ok, time_ok, is_valid FROM checked"""
+
+QUALITY_REPORT_SQL = f"""WITH {LOG_CTES}
+SELECT c.dq_status, c.dq_reason, count(*) AS records,
+       CASE WHEN c.dq_status = 'VALID' THEN (SELECT sum(amount_usd) FROM enriched) END AS amount_usd_total
+FROM checked c GROUP BY c.dq_status, c.dq_reason"""
+
+WINDOW_ASSIGN_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", "offset", event_ts, window_start, window_end FROM enriched"""
+
+WINDOW_STATS_SQL = f"""WITH {LOG_CTES}
+SELECT window_start, window_end, merchant, region, transaction_type,
+       count(transaction_id) AS tx_count, sum(amount_usd) AS total_volume_usd,
+       sum(amount_usd) / count(transaction_id) AS avg_amount_usd, max(risk_score) AS max_risk_score,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count
+FROM enriched GROUP BY window_start, window_end, merchant, region, transaction_type"""
+
+TOPIC_INSPECT_SQL = """
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS kafka_ts, decode(key) AS key_text,
+       decode(value) AS payload, CASE WHEN value IS NOT NULL THEN json_valid(decode(value)) END AS is_json
+FROM txn_log"""
+
+DUPLICATE_DELIVERIES_SQL = f"""WITH {LOG_PARSED_CTES}
+SELECT transaction_id, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
+       min(kafka_ts) AS first_kafka_ts, max(kafka_ts) AS last_kafka_ts, count(DISTINCT "partition") AS partitions
+FROM parsed WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) >= 2"""
+
+DISTINCT_TRANSACTIONS_SQL = f"""WITH {LOG_CTES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_ts, "partition", "offset") AS rn
+  FROM enriched
+)
+SELECT transaction_id, "partition", "offset", account_id, merchant, amount_usd, event_ts, risk_score
+FROM ranked WHERE rn = 1"""
+
+OFFSET_GAP_CHECK_SQL = """
+WITH o AS (
+  SELECT DISTINCT "partition", "offset" FROM txn_log
+), l AS (
+  SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev FROM o
+)
+SELECT "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1"""
+
+PARTITION_SUMMARY_SQL = """
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AT TIME ZONE 'UTC' AS first_ts, max("timestamp") AT TIME ZONE 'UTC' AS last_ts,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) / (SELECT count(*) FROM txn_log) AS share
+FROM txn_log GROUP BY "partition\""""
+
+_LAG = "(epoch_us(kafka_ts) - epoch_us(event_ts)) / 1000000.0"
+
+INGEST_LAG_STATS_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", count(*) AS records, min({_LAG}) AS min_lag_s, avg({_LAG}) AS avg_lag_s,
+       max({_LAG}) AS max_lag_s, count(*) FILTER (WHERE {_LAG} > 600) AS late_records
+FROM checked WHERE is_valid GROUP BY "partition\""""
+
+CLOCK_SKEW_ROWS_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", "offset", transaction_id, event_ts, kafka_ts, -({_LAG}) AS ahead_s
+FROM checked WHERE is_valid AND -({_LAG}) > 0"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {LOG_CTES},
+d AS (SELECT window_start, window_end, (epoch_us(kafka_ts) - epoch_us(window_end)) / 1000000.0 AS delay_s
+      FROM enriched)
+SELECT window_start, window_end, count(*) AS records, count(*) FILTER (WHERE delay_s >= 600) AS late,
+       max(delay_s) FILTER (WHERE delay_s >= 600) AS max_delay_s
+FROM d GROUP BY window_start, window_end HAVING count(*) FILTER (WHERE delay_s >= 600) > 0"""
+
+_META = """CASE json_type(metadata, '$.{0}') WHEN 'VARCHAR' THEN metadata ->> '$.{0}' WHEN 'NULL' THEN NULL
+           ELSE CAST(json_extract(metadata, '$.{0}') AS VARCHAR) END"""
+
+METADATA_SOURCE_COUNTS_SQL = f"""WITH {LOG_CTES}
+SELECT {_META.format('source')} AS source, {_META.format('schema_version')} AS schema_version,
+       count(*) AS records, count(*) FILTER (WHERE is_valid) AS valid
+FROM checked GROUP BY ALL"""
+
+KEY_PAYLOAD_MISMATCH_SQL = f"""WITH {LOG_PARSED_CTES}
+SELECT "partition", "offset", kafka_key, account_id, kafka_ts FROM parsed
+WHERE kafka_key IS DISTINCT FROM account_id"""
+
+QUALITY_BY_WINDOW_SQL = f"""WITH {LOG_CTES}
+SELECT make_timestamp(epoch_us(kafka_ts) - epoch_us(kafka_ts) % 300000000) AS window_start,
+       count(*) AS records, count(*) FILTER (WHERE is_valid) AS valid,
+       count(*) FILTER (WHERE dq_reason = 'AMOUNT_OUT_OF_RANGE') AS amount_out_of_range,
+       count(*) FILTER (WHERE dq_reason = 'INVALID_CURRENCY') AS invalid_currency,
+       count(*) FILTER (WHERE dq_reason = 'INVALID_TRANSACTION_TYPE') AS invalid_transaction_type,
+       count(*) FILTER (WHERE dq_reason = 'MISSING_REQUIRED_FIELD') AS missing_required_field
+FROM checked GROUP BY 1"""
+
+REJECTS_BY_ACCOUNT_SQL = f"""WITH {LOG_CTES},
+acc AS (SELECT account_id, count(*) AS n FROM checked WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT c.account_id, c.dq_reason, count(*) AS rejects, count(*) / any_value(acc.n) AS share
+FROM checked c JOIN acc USING (account_id)
+WHERE c.dq_reason IS NOT NULL GROUP BY c.account_id, c.dq_reason"""

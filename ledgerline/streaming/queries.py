@@ -19,8 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import config
 from ledgerline.operators.codec import parse_log
 from ledgerline.operators.windows import WINDOW_STATS_COLUMNS, window_stats
-from ledgerline.plans.dead_letters import DECODED_COLUMNS, decode_dead_letters
-from ledgerline.plans.pipeline import ENRICHED_COLUMNS, ENRICHED_TABLE_SCHEMA, checked, enriched
+from ledgerline.plans.dead_letters import DEAD_LETTER_SUMMARY_SQL, DECODED_COLUMNS, decode_dead_letters
+from ledgerline.plans.pipeline import (
+    ENRICHED_COLUMNS,
+    ENRICHED_LOG_SQL,
+    ENRICHED_TABLE_SCHEMA,
+    EVENT_TS_SQL,
+    LOG_CTES,
+    LOG_PARSED_CTES,
+    checked,
+    enriched,
+)
+from ledgerline.plans.topic import WINDOW_STATS_SQL
 from ledgerline.session import RunFolders
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import read_back, start_table_stream, table_path
@@ -390,3 +400,47 @@ JOB_OUTPUT_READERS: dict[str, Callable[[SparkSession, JobPaths], DataFrame]] = {
     "windows": read_window_table,
     "dead_letters": read_dead_letters,
 }
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# A single drained micro-batch moves the watermark to the largest valid event time minus
+# the delay; the closing empty batch then emits every window that ends at or before it.
+
+STREAM_TRANSACTIONS_JOB_SQL = ENRICHED_LOG_SQL
+STREAM_ENRICHED_TABLE_SQL = ENRICHED_LOG_SQL
+RESTART_AFTER_STOP_SQL = ENRICHED_LOG_SQL
+
+STREAM_SOURCE_REPLAY_SQL = f"""WITH {LOG_PARSED_CTES}
+SELECT "partition", "offset", kafka_key, kafka_ts, transaction_id, account_id, merchant, amount, currency,
+       transaction_type, region, "timestamp", is_flagged, {EVENT_TS_SQL} AS event_ts
+FROM parsed"""
+
+STREAM_WINDOW_APPEND_SQL = f"""SELECT * FROM ({WINDOW_STATS_SQL})
+WHERE window_end <= (WITH {LOG_CTES} SELECT max(event_ts) FROM enriched) - INTERVAL 10 MINUTE"""
+STREAM_WINDOW_TABLE_SQL = STREAM_WINDOW_APPEND_SQL
+STREAM_WINDOW_UPDATE_SQL = WINDOW_STATS_SQL
+
+STREAM_HOURLY_ROLLUP_SQL = f"""WITH {LOG_CTES},
+h AS (
+  SELECT *, make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % 3600000000) AS hour_start FROM enriched
+)
+SELECT hour_start AS window_start, hour_start + INTERVAL 1 HOUR AS window_end, merchant, region,
+       transaction_type, count(transaction_id) AS tx_count, sum(amount_usd) AS total_volume_usd,
+       sum(amount_usd) / count(transaction_id) AS avg_amount_usd, max(risk_score) AS max_risk_score,
+       count(*) FILTER (WHERE is_flagged) AS flagged_count
+FROM h GROUP BY hour_start, merchant, region, transaction_type
+HAVING hour_start + INTERVAL 1 HOUR <= (SELECT max(event_ts) FROM enriched) - INTERVAL 10 MINUTE"""
+
+STREAM_ACCOUNT_WINDOWS_SQL = f"""WITH {LOG_CTES}
+SELECT account_id, window_start, window_end, count(*) AS tx_count, sum(amount_usd) AS volume_usd,
+       count(DISTINCT merchant) AS merchants
+FROM enriched GROUP BY account_id, window_start, window_end
+HAVING window_end <= (SELECT max(event_ts) FROM enriched) - INTERVAL 10 MINUTE"""
+
+STREAM_QUALITY_COUNTS_SQL = f"""WITH {LOG_CTES}
+SELECT dq_status, dq_reason, count(*) AS records FROM checked GROUP BY dq_status, dq_reason"""
+
+STREAM_DEAD_LETTERS_SQL = f"""WITH {LOG_CTES}
+SELECT "partition", "offset", coalesce(account_id, kafka_key) AS key, dq_reason FROM checked WHERE NOT is_valid"""
+
+STREAM_DEAD_LETTER_MONITOR_SQL = DEAD_LETTER_SUMMARY_SQL

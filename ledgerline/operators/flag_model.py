@@ -10,6 +10,7 @@ below a limit, otherwise the join shuffles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,29 +48,50 @@ def _logit(p: Column) -> Column:
 
 
 def train(labelled: DataFrame, label: str = "is_flagged", features: Mapping[str, Column] | None = None) -> dict:
-    """Fit the weights: one small weight DataFrame per feature, plus the overall rate."""
+    """Fit the weights in one pass: every row is unfolded into (feature, value) pairs and
+    one grouping counts rows and flags per pair.
+
+    The per-value counts are checkpointed (they are small: one row per distinct value) so
+    the overall rate and the weights do not re-read the training rows.
+    """
     features = dict(features or default_features())
-    rows = _with_features(labelled, features).withColumn("_y", F.col(label).cast("double"))
-    prior = rows.select(((F.sum("_y") + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0)))).scalar()
-    weights = {}
-    for name in features:
-        stats = rows.groupBy(f"f_{name}").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("k"))
-        smoothed = (F.col("k") + F.lit(SMOOTHING) * prior) / (F.col("n") + F.lit(SMOOTHING))
-        weights[name] = stats.select(
-            F.col(f"f_{name}").alias(f"v_{name}"), (_logit(smoothed) - _logit(prior)).alias(f"w_{name}")
-        )
-    return {"features": features, "weights": weights, "prior": prior}
+    rows = _with_features(labelled, features).select(F.col(label).cast("double").alias("_y"), *[f"f_{k}" for k in features])
+    pairs = F.array(*[F.struct(F.lit(k).alias("feature"), F.col(f"f_{k}").alias("value")) for k in features])
+    stats = (
+        rows.select("_y", F.inline(pairs))
+        .groupBy("feature", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("k"))
+        .checkpoint()
+    )
+    first = next(iter(features))
+    totals = stats.filter(F.col("feature") == F.lit(first)).agg(F.sum("n"), F.sum("k")).first()
+    n_all, k_all = (totals[0] or 0), (totals[1] or 0.0)
+    prior = (k_all + 1.0) / (n_all + 2.0)
+    smoothed = (F.col("k") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
+    prior_logit = math.log(prior / (1.0 - prior))
+    weights = stats.select("feature", "value", (_logit(smoothed) - F.lit(prior_logit)).alias("w"))
+    sizes = {r["feature"]: r["count"] for r in stats.groupBy("feature").count().collect()}
+    return {"features": features, "weights": weights, "prior_logit": prior_logit, "sizes": sizes}
 
 
 def score(rows: DataFrame, model: dict, out_col: str = "flag_probability") -> DataFrame:
-    """Add the flag probability in [0, 1]; values unseen in training add nothing."""
+    """Add the flag probability in [0, 1]; values unseen in training add nothing.
+
+    One left join per feature; a feature's weights are broadcast when its value count is
+    at most ``BROADCAST_ROWS``, otherwise the join shuffles on the value.
+    """
     features = model["features"]
     scored = _with_features(rows, features)
-    for name, weights in model["weights"].items():
-        small = weights.count() <= BROADCAST_ROWS
-        side = F.broadcast(weights) if small else weights
+    for name in features:
+        side = (
+            model["weights"]
+            .filter(F.col("feature") == F.lit(name))
+            .select(F.col("value").alias(f"v_{name}"), F.col("w").alias(f"w_{name}"))
+        )
+        if model["sizes"].get(name, 0) <= BROADCAST_ROWS:
+            side = F.broadcast(side)
         scored = scored.join(side, scored[f"f_{name}"] == side[f"v_{name}"], "left").drop(f"v_{name}")
-    total = _logit(model["prior"])
+    total = F.lit(model["prior_logit"])
     for name in features:
         total = total + F.coalesce(F.col(f"w_{name}"), F.lit(0.0))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))

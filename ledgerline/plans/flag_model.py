@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.flag_model import score, train
 from ledgerline.plans.pipeline import enriched_log
+from ledgerline.session import shared_dir
 
 SCORING_STARTS = dt.date(2026, 3, 6)
 
 
 def scored_transactions(spark: SparkSession, data_dir: str, scoring_starts: dt.date = SCORING_STARTS) -> DataFrame:
     """Enriched rows of the scoring period with their learned flag probability."""
-    rows = enriched_log(spark, data_dir).filter(F.col("is_flagged").isNotNull())
+    shared_dir(spark)
+    needed = ["partition", "offset", "amount", "amount_usd", "currency", "transaction_type", "merchant",
+              "region", "account_id", "processing_date", "processing_hour", "is_flagged", "risk_score"]
+    # Written once to the checkpoint folder: training and scoring then read typed rows
+    # instead of parsing the topic's JSON again.
+    rows = enriched_log(spark, data_dir).filter(F.col("is_flagged").isNotNull()).select(*needed).checkpoint()
     cut = F.lit(scoring_starts)
     model = train(rows.filter(F.col("processing_date") < cut))
     return score(rows.filter(F.col("processing_date") >= cut), model)

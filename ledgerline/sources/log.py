@@ -56,7 +56,20 @@ def read_log(
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
         return reader.parquet(folder)
-    return spark.read.schema(config.LOG_SCHEMA).parquet(path)
+    return spread(spark, spark.read.schema(config.LOG_SCHEMA).parquet(path))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give a batch scan at least the cluster's default parallelism.
+
+    A topic landed as a few large row groups scans as a few tasks, which would leave the
+    CPU-heavy JSON parse on a few cores. Only then are the rows spread round-robin; a large
+    input already has more splits than cores and is left as it is.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

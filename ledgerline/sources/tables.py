@@ -15,8 +15,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """One of the Parquet tables in ``data_dir`` (``<name>.parquet``)."""
+    from ledgerline.sources.log import spread
+
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return spread(spark, reader.parquet(table_path(data_dir, name)))
 
 
 def write_partitioned(

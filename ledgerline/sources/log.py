@@ -28,6 +28,7 @@ def read_log(
     fail_on_data_loss: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read log records as a batch or a stream.
 
@@ -36,7 +37,13 @@ def read_log(
     explicit schema (never inferred). Missing offsets fail the query unless
     ``fail_on_data_loss`` is False, and no consumer group id is set, so every query tracks
     its own offsets in its checkpoint.
+
+    ``min_partitions`` (default: the cluster's default parallelism) is the least number of
+    tasks a batch or micro-batch is read with: Kafka splits offset ranges to reach it; a
+    file source that holds fewer files than that spreads their rows round-robin before
+    any parsing, and one with more files is read as it is.
     """
+    target = min_partitions or spark.sparkContext.defaultParallelism
     if kafka is not None:
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").options(**kafka)
@@ -45,42 +52,52 @@ def read_log(
         reader = reader.option("failOnDataLoss", str(fail_on_data_loss).lower())
         if streaming and max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.load()
+        return reader.option("minPartitions", str(target)).load()
     if path is None:
         raise ValueError("either a path or Kafka options are required")
     if streaming:
         reader = spark.readStream.schema(config.LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        folder, name = _stream_location(spark, path)
+        folder, name, files = _stream_location(spark, path)
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
-        return reader.parquet(folder)
-    return spread(spark, spark.read.schema(config.LOG_SCHEMA).parquet(path))
+        stream = reader.parquet(folder)
+        return stream.repartition(target) if files < target else stream
+    return spread(spark, spark.read.schema(config.LOG_SCHEMA).parquet(path), target)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give a batch scan at least the cluster's default parallelism.
+def spread(spark: SparkSession, df: DataFrame, target: int | None = None) -> DataFrame:
+    """Give a batch scan at least ``target`` tasks (default: the default parallelism).
 
     A topic landed as a few large row groups scans as a few tasks, which would leave the
     CPU-heavy JSON parse on a few cores. Only then are the rows spread round-robin; a large
     input already has more splits than cores and is left as it is.
     """
-    target = spark.sparkContext.defaultParallelism
+    target = target or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
-def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """A file stream watches a folder: a single file is watched through its folder and a
-    name filter."""
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None, int]:
+    """Where a file stream over ``path`` looks, and how many data files are there now.
+
+    A file stream watches a folder: a single file is watched through its folder and a
+    name filter.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return hpath.getParent().toString(), hpath.getName()
-    return path, None
+        return hpath.getParent().toString(), hpath.getName(), 1
+    files = 0
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isFile() and not name.startswith(("_", ".")):
+                files += 1
+    return path, None, files
 
 
 def as_log_records(

@@ -1,7 +1,9 @@
 """The streaming transaction job.
 
-One lineage — read the topic, parse, check, enrich — feeds four concurrent queries, each
-with its own checkpoint so it restarts independently:
+The topic is read and its JSON parsed and checked by one query, which appends every
+record, tagged with its quality outcome, to a typed *checked* table (exactly-once files).
+Four queries stream from that table, each with its own checkpoint so it restarts
+independently:
 
 * the enriched table, Parquet partitioned by event date and region (exactly-once files);
 * the window table, closed 5-minute windows partitioned by window start (append mode
@@ -9,6 +11,10 @@ with its own checkpoint so it restarts independently:
 * the dead letters, keyed JSON records with reason and raw payload;
 * a console preview of the enriched rows.
 
+Parsing JSON is the costly step, and this way it happens once per record instead of once
+per output; the outputs read typed, column-pruned Parquet. The raw payload is kept only
+for invalid records, which the dead letters carry.
+
 ``trigger`` decides how long it runs: ``{"availableNow": True}`` processes what the source
 holds and stops (backfills, tests, scheduled runs); ``{"processingTime": "30 seconds"}``
 runs until stopped, and the job ends when any of its queries ends.
@@ -20,6 +26,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
@@ -32,6 +40,23 @@ from ledgerline.sources.tables import start_console_preview, start_table_stream
 ENRICHED_PARTITIONS = ["processing_date", "region"]
 WINDOW_PARTITIONS = ["window_start"]
 
+# Typed records with their quality outcome: what the outputs stream from.
+CHECKED_SCHEMA = T.StructType(
+    [
+        T.StructField("kafka_key", T.StringType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("kafka_ts", T.TimestampType()),
+        *[T.StructField(n, t) for n, t in config.TRANSACTION_FIELDS],
+        T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("dq_reason", T.StringType()),
+        T.StructField("dq_status", T.StringType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -41,11 +66,18 @@ class JobPaths:
     windows: str
     dead_letters: str
     checkpoints: str
+    checked: str
 
     @classmethod
     def under(cls, root: str) -> JobPaths:
         root = root.rstrip("/")
-        return cls(f"{root}/enriched", f"{root}/aggregations", f"{root}/dead_letters", f"{root}/checkpoints")
+        return cls(
+            f"{root}/enriched",
+            f"{root}/aggregations",
+            f"{root}/dead_letters",
+            f"{root}/checkpoints",
+            f"{root}/checked",
+        )
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> JobPaths:
@@ -55,15 +87,34 @@ class JobPaths:
         return f"{self.checkpoints}/{name}"
 
 
-def enriched_stream(raw: DataFrame) -> DataFrame:
+def checked_records(raw: DataFrame) -> DataFrame:
+    """Log records parsed and tagged; the raw payload kept only where the record is invalid."""
+    tagged = checked(raw)
+    keep_payload = F.when(F.col("dq_status") == F.lit(config.INVALID), F.col("payload"))
+    return tagged.withColumn("payload", keep_payload).select(*CHECKED_SCHEMA.fieldNames())
+
+
+def start_checked_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+    """Parse and check the topic once, appending to the checked table."""
+    return start_table_stream(
+        checked_records(raw), path=paths.checked, checkpoint=paths.checkpoint("checked"), trigger=trigger
+    )
+
+
+def read_checked_stream(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The checked table as a stream; only files its writer has committed are seen."""
+    return spark.readStream.schema(CHECKED_SCHEMA).parquet(paths.checked)
+
+
+def enriched_stream(checked_df: DataFrame) -> DataFrame:
     """Enriched rows in table column order (partition columns last)."""
-    rows = enriched(checked(raw), carried=True)
+    rows = enriched(checked_df, carried=True)
     return rows.select(*[f.name for f in ENRICHED_TABLE_SCHEMA.fields])
 
 
-def start_enriched_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+def start_enriched_table(checked_df: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
     return start_table_stream(
-        enriched_stream(raw),
+        enriched_stream(checked_df),
         path=paths.enriched,
         checkpoint=paths.checkpoint("enriched"),
         partition_cols=ENRICHED_PARTITIONS,
@@ -71,17 +122,17 @@ def start_enriched_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str,
     )
 
 
-def closed_windows(raw: DataFrame, duration: str = config.WINDOW_DURATION) -> DataFrame:
+def closed_windows(checked_df: DataFrame, duration: str = config.WINDOW_DURATION) -> DataFrame:
     """Watermarked window statistics of the valid rows; window start last, as partitioned."""
-    stats = window_stats(enriched(checked(raw)), duration=duration, watermark=config.WATERMARK_DELAY)
+    stats = window_stats(enriched(checked_df), duration=duration, watermark=config.WATERMARK_DELAY)
     # One writer per window folder: the rows are already aggregated, so this shuffle is small.
     ordered = stats.select(*[c for c in stats.columns if c != "window_start"], "window_start")
     return ordered.repartition("window_start")
 
 
-def start_window_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+def start_window_table(checked_df: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
     return start_table_stream(
-        closed_windows(raw),
+        closed_windows(checked_df),
         path=paths.windows,
         checkpoint=paths.checkpoint("aggregations"),
         partition_cols=WINDOW_PARTITIONS,
@@ -90,14 +141,14 @@ def start_window_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, ob
 
 
 def start_dead_letters(
-    raw: DataFrame,
+    checked_df: DataFrame,
     paths: JobPaths,
     trigger: Mapping[str, object],
     kafka: Mapping[str, str] | None = None,
     topic: str = config.DEAD_LETTER_TOPIC,
 ) -> StreamingQuery:
     return start_log_stream(
-        dead_letters(checked(raw)),
+        dead_letters(checked_df),
         checkpoint=paths.checkpoint("dead_letters"),
         path=None if kafka is not None else paths.dead_letters,
         kafka=kafka,
@@ -106,12 +157,32 @@ def start_dead_letters(
     )
 
 
-def start_preview(raw: DataFrame, paths: JobPaths, num_rows: int = 3, trigger=None) -> StreamingQuery:
+def start_preview(checked_df: DataFrame, paths: JobPaths, num_rows: int = 3, trigger=None) -> StreamingQuery:
     return start_console_preview(
-        enriched_stream(raw), checkpoint=paths.checkpoint("console"), num_rows=num_rows, trigger=trigger
+        enriched_stream(checked_df), checkpoint=paths.checkpoint("console"), num_rows=num_rows, trigger=trigger
     )
 
 
+def start_outputs(
+    spark: SparkSession,
+    paths: JobPaths,
+    *,
+    trigger: Mapping[str, object],
+    preview_trigger: Mapping[str, object] | None = None,
+    kafka: Mapping[str, str] | None = None,
+    dead_letter_topic: str = config.DEAD_LETTER_TOPIC,
+    preview_rows: int = 3,
+) -> list[StreamingQuery]:
+    """Start the four outputs, each streaming from the checked table."""
+    preview = dict(preview_trigger or trigger)
+    return [
+        start_enriched_table(read_checked_stream(spark, paths), paths, trigger),
+        start_window_table(read_checked_stream(spark, paths), paths, trigger),
+        start_dead_letters(read_checked_stream(spark, paths), paths, trigger, kafka, dead_letter_topic),
+        start_preview(read_checked_stream(spark, paths), paths, preview_rows, preview),
+    ]
+
+
 def start_job(
     raw: DataFrame,
     paths: JobPaths,
@@ -122,15 +193,23 @@ def start_job(
     dead_letter_topic: str = config.DEAD_LETTER_TOPIC,
     preview_rows: int = 3,
 ) -> list[StreamingQuery]:
-    """Start the job's four queries over the streaming DataFrame ``raw``."""
+    """Start the whole job over the streaming DataFrame ``raw`` and return its queries.
+
+    With a continuous trigger all five queries run at once. With ``availableNow`` the
+    checked table is drained first, so the outputs then see every record.
+    """
     trigger = dict(trigger or {"processingTime": "30 seconds"})
-    preview = dict(preview_trigger or ({"processingTime": "10 seconds"} if "processingTime" in trigger else trigger))
-    return [
-        start_enriched_table(raw, paths, trigger),
-        start_window_table(raw, paths, trigger),
-        start_dead_letters(raw, paths, trigger, kafka, dead_letter_topic),
-        start_preview(raw, paths, preview_rows, preview),
-    ]
+    continuous = "processingTime" in trigger
+    preview = dict(preview_trigger or ({"processingTime": "10 seconds"} if continuous else trigger))
+    spark = raw.sparkSession
+    first = start_checked_table(raw, paths, trigger)
+    if not continuous:
+        run_until_done([first])
+    outputs = start_outputs(
+        spark, paths, trigger=trigger, preview_trigger=preview, kafka=kafka,
+        dead_letter_topic=dead_letter_topic, preview_rows=preview_rows,
+    )
+    return [first, *outputs]
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:

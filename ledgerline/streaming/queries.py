@@ -79,7 +79,11 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str = "txn_log", **op
 
 
 def run_job(spark: SparkSession, source: str, paths: JobPaths, **options) -> JobPaths:
-    """Run the whole job over the log-record files at ``source`` until they are drained."""
+    """Run the whole job over the log-record files at ``source`` until they are drained.
+
+    Running it again with the same ``paths`` resumes from the checkpoints: records already
+    processed are skipped and only new files flow through.
+    """
     raw = read_log(spark, source, streaming=True, **options)
     run_until_done(start_job(raw, paths, trigger=DRAIN))
     return paths
@@ -118,14 +122,14 @@ def stream_transactions_job(spark: SparkSession, data_dir: str, root: str | None
 def stream_enriched_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic into the partitioned enriched table; returns the table."""
     paths = JobPaths.under(root) if root else JobPaths.fresh(spark, "enriched-table")
-    run_until_done([start_enriched_table(topic_stream(spark, data_dir), paths, DRAIN)])
+    run_until_done([start_enriched_table(checked(topic_stream(spark, data_dir)), paths, DRAIN)])
     return read_enriched_table(spark, paths)
 
 
 def stream_window_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream closed 5-minute windows into the window table; returns the table."""
     paths = JobPaths.under(root) if root else JobPaths.fresh(spark, "window-table")
-    run_until_done([start_window_table(topic_stream(spark, data_dir), paths, DRAIN)])
+    run_until_done([start_window_table(checked(topic_stream(spark, data_dir)), paths, DRAIN)])
     return read_window_table(spark, paths)
 
 
@@ -134,7 +138,7 @@ def stream_dead_letters(
 ) -> DataFrame:
     """Stream invalid records to the dead-letter output; returns position, key and reason."""
     paths = JobPaths.under(root) if root else JobPaths.fresh(spark, "dead-letters")
-    run_until_done([start_dead_letters(topic_stream(spark, data_dir), paths, DRAIN, kafka)])
+    run_until_done([start_dead_letters(checked(topic_stream(spark, data_dir)), paths, DRAIN, kafka)])
     return read_dead_letters(spark, paths)
 
 
@@ -154,12 +158,12 @@ def _windows_to_table(spark: SparkSession, stats: DataFrame, job: str) -> DataFr
 
 def stream_window_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermarked window statistics in append mode: each closed window emitted once."""
-    return _windows_to_table(spark, closed_windows(topic_stream(spark, data_dir)), "window-append")
+    return _windows_to_table(spark, closed_windows(checked(topic_stream(spark, data_dir))), "window-append")
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window statistics with one-hour windows, appended once closed."""
-    return _windows_to_table(spark, closed_windows(topic_stream(spark, data_dir), "1 hour"), "hourly-rollup")
+    return _windows_to_table(spark, closed_windows(checked(topic_stream(spark, data_dir)), "1 hour"), "hourly-rollup")
 
 
 def _start_batches(
@@ -357,7 +361,7 @@ def windows_with_late_drops(
     folders = RunFolders(spark, job)
     out = folders.output("windows")
     query = start_table_stream(
-        closed_windows(raw), path=out, checkpoint=folders.checkpoint("windows"),
+        closed_windows(checked(raw)), path=out, checkpoint=folders.checkpoint("windows"),
         partition_cols=["window_start"], trigger=DRAIN,
     )
     run_until_done([query])
@@ -384,7 +388,7 @@ def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> Da
         head.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     q = (
-        enriched_stream(topic_stream(spark, data_dir))
+        enriched_stream(checked(topic_stream(spark, data_dir)))
         .writeStream.foreachBatch(show)
         .option("checkpointLocation", folders.checkpoint("preview"))
         .trigger(**DRAIN)

@@ -8,6 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from ledgerline.config import LOG_SCHEMA
+from ledgerline.plans.pipeline import checked
 from ledgerline.session import RunFolders
 from ledgerline.sources.log import read_log
 from ledgerline.streaming.job import JobPaths, closed_windows
@@ -64,7 +65,7 @@ def test_late_rows_follow_the_watermark(spark):
         land(spark, landing, log_rows(minutes, offset), base + i * 10)
         offset += len(minutes)
         raw = read_log(spark, landing, streaming=True, max_files_per_trigger=1)
-        q = start_table_stream(closed_windows(raw), path=out, checkpoint=folders.checkpoint("w"),
+        q = start_table_stream(closed_windows(checked(raw)), path=out, checkpoint=folders.checkpoint("w"),
                                partition_cols=["window_start"], trigger={"availableNow": True})
         q.awaitTermination()
     counts = {

@@ -46,13 +46,15 @@ def read_log(
     target = min_partitions or spark.sparkContext.defaultParallelism
     if kafka is not None:
         reader = spark.readStream if streaming else spark.read
-        reader = reader.format("kafka").options(**kafka)
-        reader = reader.option("subscribe", topic or config.INPUT_TOPIC)
-        reader = reader.option("startingOffsets", starting_offsets)
-        reader = reader.option("failOnDataLoss", str(fail_on_data_loss).lower())
-        if streaming and max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.option("minPartitions", str(target)).load()
+        options = kafka_source_options(
+            kafka,
+            topic=topic or config.INPUT_TOPIC,
+            starting_offsets=starting_offsets,
+            fail_on_data_loss=fail_on_data_loss,
+            max_offsets_per_trigger=max_offsets_per_trigger if streaming else None,
+            min_partitions=target,
+        )
+        return reader.format("kafka").options(**options).load()
     if path is None:
         raise ValueError("either a path or Kafka options are required")
     if streaming:
@@ -100,6 +102,47 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None, i
     return path, None, files
 
 
+def kafka_source_options(
+    kafka: Mapping[str, str],
+    *,
+    topic: str,
+    starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = True,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for one topic.
+
+    Connection settings must carry the ``kafka.`` prefix. No consumer group id is set:
+    every query tracks its own offsets in its checkpoint, so queries never steal each
+    other's partitions.
+    """
+    bad = [k for k in kafka if not k.startswith("kafka.")]
+    if bad:
+        raise ValueError(f"Kafka client settings need the 'kafka.' prefix: {bad}")
+    if "kafka.bootstrap.servers" not in kafka:
+        raise ValueError("kafka.bootstrap.servers is required")
+    options = dict(kafka)
+    options.pop("kafka.group.id", None)
+    options.update(
+        subscribe=topic,
+        startingOffsets=starting_offsets,
+        failOnDataLoss=str(fail_on_data_loss).lower(),
+    )
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
+
+
+def kafka_sink_options(kafka: Mapping[str, str], *, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink: full acknowledgement from all in-sync replicas."""
+    if "kafka.bootstrap.servers" not in kafka:
+        raise ValueError("kafka.bootstrap.servers is required")
+    return {**kafka, "kafka.acks": "all", "topic": topic}
+
+
 def as_log_records(
     records: DataFrame,
     topic: str,
@@ -146,9 +189,7 @@ def write_log(
         (
             records.select(F.col("key").cast("string"), F.col("value").cast("string"))
             .write.format("kafka")
-            .options(**kafka)
-            .option("kafka.acks", "all")
-            .option("topic", topic)
+            .options(**kafka_sink_options(kafka, topic=topic))
             .save()
         )
         return
@@ -177,9 +218,7 @@ def start_log_stream(
         writer = (
             records.select(F.col("key").cast("string"), F.col("value").cast("string"))
             .writeStream.format("kafka")
-            .options(**kafka)
-            .option("kafka.acks", "all")
-            .option("topic", topic)
+            .options(**kafka_sink_options(kafka, topic=topic))
         )
     else:
         if path is None:

@@ -80,6 +80,7 @@ WATERMARK_DELAY_SECONDS = 600
 # Grouping dimensions of the window statistics.
 WINDOW_DIMENSIONS = ("merchant", "region", "transaction_type")
 
-# Topic names of the job's input and dead-letter output.
+# Topic names of the job's input, dead-letter output and enriched output.
 INPUT_TOPIC = "payments.events"
 DEAD_LETTER_TOPIC = "payments.rejects"
+ENRICHED_TOPIC = "payments.enriched"

@@ -141,3 +141,45 @@ SELECT * FROM f"""
 
 DEAD_LETTER_SUMMARY_SQL = f"""WITH {_DLQ_CTES}
 SELECT dq_reason, count(*) AS records, count(DISTINCT account_id) AS accounts FROM f GROUP BY dq_reason"""
+
+
+def revalidate(raw: DataFrame) -> DataFrame:
+    """Re-check dead letters against the current rules.
+
+    The record is rebuilt from ``raw_payload`` when the dead letter kept it (exactly what
+    the topic carried), else from the fields the dead letter stored. After a rule fix this
+    finds the rejects the job would now accept, for replay into the enriched table.
+    """
+    from ledgerline.operators.codec import with_event_time
+    from ledgerline.operators.quality import check
+
+    parsed = raw.select(
+        "partition",
+        "offset",
+        F.from_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
+    ).select(F.inline(F.array(F.struct("partition", "offset", "v"))))
+    original = F.from_json(F.col("v.raw_payload"), config.PAYLOAD_SCHEMA)
+    has_raw = F.col("v.raw_payload").isNotNull()
+    fields = {
+        name: F.when(has_raw, original.getField(name)).otherwise(F.col("v").getField(name))
+        for name in config.TRANSACTION_COLUMNS
+    }
+    rebuilt = parsed.select(
+        "partition",
+        "offset",
+        F.col("v.partition").alias("source_partition"),
+        F.col("v.offset").alias("source_offset"),
+        reason_of(F.col("v")).alias("previous_reason"),
+        has_raw.alias("from_raw_payload"),
+        *[c.alias(n) for n, c in fields.items()],
+    )
+    rechecked = check(with_event_time(rebuilt))
+    return rechecked.select(
+        "partition", "offset", "source_partition", "source_offset", "transaction_id", "account_id",
+        "previous_reason", "from_raw_payload", "dq_status", "dq_reason",
+    )
+
+
+def dead_letter_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dead letter re-checked against the current rules, with old and new outcome."""
+    return revalidate(dead_letter_records(spark, data_dir))

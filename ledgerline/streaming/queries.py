@@ -448,3 +448,24 @@ STREAM_DEAD_LETTERS_SQL = f"""WITH {LOG_CTES}
 SELECT "partition", "offset", coalesce(account_id, kafka_key) AS key, dq_reason FROM checked WHERE NOT is_valid"""
 
 STREAM_DEAD_LETTER_MONITOR_SQL = DEAD_LETTER_SUMMARY_SQL
+
+
+def stream_enriched_topic(spark: SparkSession, data_dir: str, kafka: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream enriched rows to the enriched topic as keyed JSON (key: account id).
+
+    Downstream consumers that read topics rather than tables get every valid, enriched
+    record with its log position. Returns the published records as text key and value.
+    """
+    from ledgerline.operators.codec import keyed_json
+    from ledgerline.sources.log import start_log_stream
+
+    folders = RunFolders(spark, "enriched-topic")
+    out = folders.output("topic")
+    rows = enriched(checked(topic_stream(spark, data_dir)))
+    records = keyed_json(rows, "account_id", ENRICHED_COLUMNS)
+    run_until_done(
+        [start_log_stream(records, checkpoint=folders.checkpoint("topic"), path=None if kafka else out,
+                          kafka=kafka, topic=config.ENRICHED_TOPIC, trigger=DRAIN)]
+    )
+    published = read_back(spark, out, DEAD_LETTER_FILE_SCHEMA)
+    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

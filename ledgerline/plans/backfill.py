@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.operators.windows import window_stats
 from ledgerline.plans.pipeline import (
+    CHECKED_SCHEMA,
     ENRICHED_COLUMNS,
     ENRICHED_LOG_SQL,
     ENRICHED_TABLE_SCHEMA,
     checked,
+    checked_records,
     dead_letters,
     enriched,
     log_records,
@@ -45,11 +47,12 @@ class BackfillOutputs:
 def backfill(spark: SparkSession, raw: DataFrame, outputs: BackfillOutputs, partitions: int = 8) -> None:
     """Parse and check ``raw`` once, then write all three outputs from that checked table.
 
-    The checked records are written once as a staging table, which cuts the lineage: the
-    JSON is parsed a single time however many outputs read it.
+    The checked records (raw payload kept for rejects only) are written once as a staging
+    table, which cuts the lineage: the JSON is parsed a single time however many outputs
+    read it.
     """
-    checked(raw).write.mode("overwrite").parquet(outputs.staging)
-    staged = spark.read.parquet(outputs.staging)
+    checked_records(raw).write.mode("overwrite").parquet(outputs.staging)
+    staged = spark.read.schema(CHECKED_SCHEMA).parquet(outputs.staging)
     rows = enriched(staged, carried=True)
     table_order = [f.name for f in ENRICHED_TABLE_SCHEMA.fields]
     write_partitioned(rows.select(*table_order), outputs.enriched, ENRICHED_PARTITIONS)

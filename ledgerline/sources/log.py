@@ -153,21 +153,16 @@ def as_log_records(
     """Give ``(key, value)`` text records the log-record schema, for landing as files.
 
     The partition is a hash of the key (of the value when the key is NULL), as a
-    producer's partitioner would choose it. Offsets are unique and increasing within a
-    partition but need not be contiguous; a broker assigns the real ones.
+    producer's partitioner would choose it, so one key always lands in one partition.
+    Offsets are unique within a partition but neither contiguous nor ordered; a broker
+    assigns the real ones. Nothing is shuffled: every task stamps its own rows.
     """
     part = F.pmod(F.xxhash64(F.coalesce(F.col(key_col), F.col(value_col))), F.lit(partitions)).cast("int")
-    staged = records.select(
+    return records.select(
         F.col(key_col).cast("binary").alias("key"),
         F.col(value_col).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         part.alias("partition"),
-    ).repartition(partitions, "partition")
-    return staged.select(
-        "key",
-        "value",
-        "topic",
-        "partition",
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),

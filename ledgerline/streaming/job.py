@@ -26,13 +26,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
 from ledgerline.operators.windows import window_stats
-from ledgerline.plans.pipeline import ENRICHED_TABLE_SCHEMA, checked, dead_letters, enriched
+from ledgerline.plans.pipeline import (
+    CHECKED_SCHEMA,
+    ENRICHED_TABLE_SCHEMA,
+    checked_records,
+    dead_letters,
+    enriched,
+)
 from ledgerline.session import RunFolders
 from ledgerline.sources.log import start_log_stream
 from ledgerline.sources.tables import start_console_preview, start_table_stream
@@ -40,24 +44,6 @@ from ledgerline.sources.tables import start_console_preview, start_table_stream
 ENRICHED_PARTITIONS = ["processing_date", "region"]
 WINDOW_PARTITIONS = ["window_start"]
 
-# Typed records with their quality outcome: what the outputs stream from.
-CHECKED_SCHEMA = T.StructType(
-    [
-        T.StructField("kafka_key", T.StringType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("kafka_ts", T.TimestampType()),
-        *[T.StructField(n, t) for n, t in config.TRANSACTION_FIELDS],
-        T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("dq_reason", T.StringType()),
-        T.StructField("dq_status", T.StringType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class JobPaths:
     """Output and checkpoint folders of the job's queries."""
@@ -87,13 +73,6 @@ class JobPaths:
         return f"{self.checkpoints}/{name}"
 
 
-def checked_records(raw: DataFrame) -> DataFrame:
-    """Log records parsed and tagged; the raw payload kept only where the record is invalid."""
-    tagged = checked(raw)
-    keep_payload = F.when(F.col("dq_status") == F.lit(config.INVALID), F.col("payload"))
-    return tagged.withColumn("payload", keep_payload).select(*CHECKED_SCHEMA.fieldNames())
-
-
 def start_checked_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
     """Parse and check the topic once, appending to the checked table."""
     return start_table_stream(

@@ -8,6 +8,7 @@ window table. Rerunning it replaces the affected partitions instead of appending
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,16 @@ def backfill(spark: SparkSession, raw: DataFrame, outputs: BackfillOutputs, part
     staged = spark.read.schema(CHECKED_SCHEMA).parquet(outputs.staging)
     rows = enriched(staged, carried=True)
     table_order = [f.name for f in ENRICHED_TABLE_SCHEMA.fields]
-    write_partitioned(rows.select(*table_order), outputs.enriched, ENRICHED_PARTITIONS)
-    write_log(dead_letters(staged), path=outputs.dead_letters, topic=config.DEAD_LETTER_TOPIC,
-              partitions=partitions, mode="overwrite")
-    write_partitioned(window_stats(rows), outputs.windows, WINDOW_PARTITIONS)
+    writes = [
+        lambda: write_partitioned(rows.select(*table_order), outputs.enriched, ENRICHED_PARTITIONS),
+        lambda: write_log(dead_letters(staged), path=outputs.dead_letters, topic=config.DEAD_LETTER_TOPIC,
+                          partitions=partitions, mode="overwrite"),
+        lambda: write_partitioned(window_stats(rows), outputs.windows, WINDOW_PARTITIONS),
+    ]
+    # The three outputs only read the staged table, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

@@ -104,14 +104,13 @@ def start_enriched_table(checked_df: DataFrame, paths: JobPaths, trigger: Mappin
 def closed_windows(checked_df: DataFrame, duration: str = config.WINDOW_DURATION) -> DataFrame:
     """Watermarked window statistics of the valid rows; window start last, as partitioned."""
     stats = window_stats(enriched(checked_df), duration=duration, watermark=config.WATERMARK_DELAY)
-    # One writer per window folder: the rows are already aggregated, so this shuffle is small.
-    ordered = stats.select(*[c for c in stats.columns if c != "window_start"], "window_start")
-    return ordered.repartition("window_start")
+    return stats.select(*[c for c in stats.columns if c != "window_start"], "window_start")
 
 
 def start_window_table(checked_df: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+    # One writer per window folder: the rows are already aggregated, so this shuffle is small.
     return start_table_stream(
-        closed_windows(checked_df),
+        closed_windows(checked_df).repartition("window_start"),
         path=paths.windows,
         checkpoint=paths.checkpoint("aggregations"),
         partition_cols=WINDOW_PARTITIONS,

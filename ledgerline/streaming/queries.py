@@ -146,12 +146,16 @@ def stream_dead_letters(
 
 
 def _windows_to_table(spark: SparkSession, stats: DataFrame, job: str) -> DataFrame:
+    """Append closed windows to a plain Parquet table (exactly-once files) and read it back.
+
+    Unlike the job's window table, this one is not split into a folder per window start:
+    a folder per five minutes costs a file per window, which only pays off when readers
+    prune by window.
+    """
     folders = RunFolders(spark, job)
     out = folders.output("windows")
-    ordered = stats.select(*[c for c in stats.columns if c != "window_start"], "window_start")
     run_until_done(
-        [start_table_stream(ordered, path=out, checkpoint=folders.checkpoint("windows"),
-                            partition_cols=["window_start"], trigger=DRAIN)]
+        [start_table_stream(stats, path=out, checkpoint=folders.checkpoint("windows"), trigger=DRAIN)]
     )
     return read_back(spark, out, WINDOW_SCHEMA).select(*WINDOW_STATS_COLUMNS)
 
@@ -360,10 +364,8 @@ def windows_with_late_drops(
     raw = read_log(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
     folders = RunFolders(spark, job)
     out = folders.output("windows")
-    query = start_table_stream(
-        closed_windows(checked(raw)), path=out, checkpoint=folders.checkpoint("windows"),
-        partition_cols=["window_start"], trigger=DRAIN,
-    )
+    query = start_table_stream(closed_windows(checked(raw)), path=out, checkpoint=folders.checkpoint("windows"),
+                               trigger=DRAIN)
     run_until_done([query])
     dropped = sum(
         op.get("numRowsDroppedByWatermark", 0)

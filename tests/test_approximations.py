@@ -87,3 +87,16 @@ def test_flag_model_probabilities_and_ranking(spark):
             assert auc >= 0.65
     finally:
         scored.unpersist()
+
+
+def test_lag_percentiles_rank_error(spark, sf001):
+    from ledgerline.plans import topic
+
+    result = approx.ingest_lag_percentiles(spark, sf001).collect()
+    lags = topic._valid_lags(spark, sf001).groupBy("partition").agg(F.sort_array(F.collect_list("lag_s")).alias("v"))
+    values = {r.partition: r.v for r in lags.collect()}
+    for r in result:
+        v = values[r.partition]
+        assert r.records == len(v)
+        for q, got in [(0.5, r.p50_lag_s), (0.95, r.p95_lag_s), (0.99, r.p99_lag_s)]:
+            assert _rank_ok(v, q, got), (r.partition, q)

@@ -18,24 +18,25 @@ from pyspark.sql import functions as F
 
 # Prior strength: a value seen in n training rows is shrunk toward the overall rate as
 # if it had this many extra rows at that rate.
-SMOOTHING = 20.0
+SMOOTHING = 50.0
 # Largest weight table that is broadcast to every task.
 BROADCAST_ROWS = 1_000_000
 NULL_VALUE = "<null>"
 
 
 def default_features() -> dict[str, Column]:
-    """Feature values as text: amount magnitude, codes, merchant, region, UTC hour and weekday."""
-    magnitude = F.floor(F.log2(F.greatest(F.col("amount_usd"), F.lit(0.01))) * 2)
+    """Feature values as text: amount magnitude (half and whole powers of two), codes,
+    merchant, region, UTC hour and weekday, and the type paired with the amount magnitude."""
+    log_usd = F.log2(F.greatest(F.col("amount_usd"), F.lit(0.01)))
     return {
-        "amount_band": magnitude.cast("string"),
+        "amount_band": F.floor(log_usd * 2).cast("string"),
         "currency": F.col("currency"),
         "transaction_type": F.col("transaction_type"),
         "merchant": F.col("merchant"),
         "region": F.col("region"),
         "hour": F.col("processing_hour").cast("string"),
         "weekday": F.dayofweek("processing_date").cast("string"),
-        "type_hour": F.concat_ws("|", F.col("transaction_type"), F.col("processing_hour").cast("string")),
+        "type_amount": F.concat_ws("|", F.col("transaction_type"), F.floor(log_usd).cast("string")),
     }
 
 

@@ -1,0 +1 @@
+"""The streaming transaction job and its streaming variants (Structured Streaming)."""

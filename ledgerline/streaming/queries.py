@@ -9,7 +9,7 @@ again with the same root resumes from the checkpoints.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import config
 from ledgerline.operators.codec import parse_log
 from ledgerline.operators.windows import WINDOW_STATS_COLUMNS, window_stats
-from ledgerline.plans.dead_letters import DEAD_LETTER_SUMMARY_SQL, DECODED_COLUMNS, decode_dead_letters
+from ledgerline.plans.dead_letters import DEAD_LETTER_SUMMARY_SQL, decode_dead_letters
 from ledgerline.plans.pipeline import (
     ENRICHED_COLUMNS,
     ENRICHED_LOG_SQL,
@@ -321,15 +321,6 @@ def stream_dead_letter_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(r["dq_reason"], "records", F.coalesce(a["accounts"], F.lit(0)).alias("accounts"))
 
 
-def stream_dead_letter_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter topic decoded by a stream into a typed table."""
-    folders = RunFolders(spark, "dead-letter-decode")
-    out = folders.output("decoded")
-    decoded = decode_dead_letters(topic_stream(spark, data_dir, "dlq_log"))
-    run_until_done([start_table_stream(decoded, path=out, checkpoint=folders.checkpoint("decoded"), trigger=DRAIN)])
-    return spark.read.parquet(out).select(*DECODED_COLUMNS)
-
-
 # --- replay, restart, late data ---------------------------------------------------------
 
 REPLAY_COLUMNS = ["partition", "offset", "kafka_key", "kafka_ts", *config.TRANSACTION_COLUMNS, "event_ts"]
@@ -401,11 +392,6 @@ def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> Da
     return read_back(spark, out, schema).select("batch_id", *ENRICHED_COLUMNS)
 
 
-JOB_OUTPUT_READERS: dict[str, Callable[[SparkSession, JobPaths], DataFrame]] = {
-    "enriched": read_enriched_table,
-    "windows": read_window_table,
-    "dead_letters": read_dead_letters,
-}
 
 
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------

@@ -112,7 +112,7 @@ def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("amount_usd").alias("volume_usd"),
         )
     )
-    all_usd = F.sum("volume_usd").over(Window.partitionBy())
+    all_usd = per_currency.select(F.sum("volume_usd")).scalar()
     return per_currency.select(
         "currency", "tx_count", "amount_total", "volume_usd", (F.col("volume_usd") / all_usd).alias("share_usd")
     )

@@ -7,7 +7,7 @@ batch results are the rows the streaming job writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config
@@ -142,8 +142,8 @@ def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.length("value") == 0).alias("empty_values"),
     )
-    # The window runs over one aggregated row per log partition, never over records.
-    all_records = F.sum("records").over(Window.partitionBy())
+    # The total is a scalar subquery over the per-partition rows; its shuffle is reused.
+    all_records = per_partition.select(F.sum("records")).scalar()
     return per_partition.withColumn("all_records", all_records).select(
         "partition",
         "records",

@@ -15,6 +15,10 @@ from ledgerline.operators.ranking import top_n, top_n_per_group
 from ledgerline.plans.pipeline import LOG_CTES, enriched_log
 
 
+# Exact type for money sums whose order must not matter: 20 integer and 18 fraction digits.
+EXACT_MONEY = "decimal(38,18)"
+
+
 def _flagged() -> F.Column:
     return F.count_if(F.coalesce(F.col("is_flagged"), F.lit(False)))
 
@@ -42,10 +46,14 @@ def hourly_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_merchants_by_volume(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` merchants with the largest USD volume on each event date."""
+    """The ``n`` merchants with the largest USD volume on each event date.
+
+    Volumes are summed exactly (as decimals) before ranking, so two merchants with the
+    same rows tie whatever order Spark adds them in, and the tie goes to the merchant name.
+    """
     rows = enriched_log(spark, data_dir).filter(F.col("merchant").isNotNull())
     per_day = rows.groupBy("processing_date", "merchant").agg(
-        F.sum("amount_usd").alias("volume_usd"),
+        F.sum(F.col("amount_usd").cast(EXACT_MONEY)).cast("double").alias("volume_usd"),
         F.count(F.lit(1)).alias("tx_count"),
     )
     ranked = top_n_per_group(per_day, ["processing_date"], [F.desc("volume_usd"), F.asc("merchant")], n)
@@ -163,7 +171,8 @@ FROM enriched GROUP BY processing_hour"""
 
 TOP_MERCHANTS_BY_VOLUME_SQL = f"""WITH {LOG_CTES},
 per_day AS (
-  SELECT processing_date, merchant, sum(amount_usd) AS volume_usd, count(*) AS tx_count
+  SELECT processing_date, merchant, CAST(sum(CAST(amount_usd AS DECIMAL(38, 18))) AS DOUBLE) AS volume_usd,
+         count(*) AS tx_count
   FROM enriched WHERE merchant IS NOT NULL GROUP BY processing_date, merchant
 ), ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY processing_date

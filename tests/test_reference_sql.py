@@ -81,7 +81,8 @@ def test_stream_query_matches_reference_sql(spark, sf0001, name):
 
 ODD = ["parse_payload", "dq_rule_flags", "quality_report", "window_stats", "dq_invalid", "dq_valid",
        "dead_letter_summary", "distinct_transactions", "duplicate_deliveries", "offset_gap_check",
-       "rejects_by_account", "top_accounts_by_count", "partition_summary", "metadata_source_counts"]
+       "rejects_by_account", "top_accounts_by_count", "partition_summary", "metadata_source_counts",
+       "top_merchants_by_volume", "refund_ratio_by_merchant", "daily_region_volume"]
 
 
 @pytest.mark.parametrize("name", ODD)

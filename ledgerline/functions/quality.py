@@ -26,7 +26,7 @@ class Rule:
     test: expression that is true when the row passes; NULL counts as a failure.
     reason: code reported when the test fails while ``present`` is true; rules
         without a reason only ever lead to the fallback code.
-    present: expression that is true when the rule's input is there to judge.
+    present: expression that is true when the rule's input is there to be tested.
     """
 
     flag: str

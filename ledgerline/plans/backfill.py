@@ -105,7 +105,7 @@ def read_enriched_partition(
     return read_partition(spark, outputs.enriched, date, region)
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 BACKFILL_FROM_TOPIC_SQL = ENRICHED_LOG_SQL
 

@@ -106,7 +106,7 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(decode_dead_letters(dead_letter_records(spark, data_dir)))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _DLQ_CTES = """
 d AS (

@@ -118,7 +118,7 @@ def publish_landed(
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 _COLS = ", ".join(f'"{c}"' for c in COLUMNS)
 

@@ -140,7 +140,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_landed")
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 # Independent statements of what the stages compute, written for DuckDB over the same
 # Parquet tables registered as views under their names. The tests compare the Spark jobs
 # with them. Times are naive UTC timestamps.

@@ -157,7 +157,7 @@ def refund_ratio_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_merchant.withColumn("refund_ratio", ratio)
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 DAILY_REGION_VOLUME_SQL = f"""WITH {LOG_CTES}
 SELECT processing_date, region, transaction_type, count(*) AS tx_count, sum(amount_usd) AS volume_usd,

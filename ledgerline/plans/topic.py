@@ -276,7 +276,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_offset_gaps(log_records(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 
 DECODE_ENVELOPE_SQL = """
 SELECT decode(key) AS kafka_key, decode(value) AS payload, "partition", "offset",

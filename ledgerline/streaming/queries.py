@@ -394,7 +394,7 @@ def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> Da
 
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------------------
 # A single drained micro-batch moves the watermark to the largest valid event time minus
 # the delay; the closing empty batch then emits every window that ends at or before it.
 

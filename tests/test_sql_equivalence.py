@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL over the same tables."""
+"""Each query against an independent DuckDB SQL statement of its result over the same tables."""
 
 import pytest
 
@@ -68,13 +68,13 @@ def con001(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
-def test_batch_query_matches_reference_sql(spark, sf001, con001, name):
+def test_batch_query_matches_sql(spark, sf001, con001, name):
     fn, sql = BATCH[name]
     compare(fn(spark, sf001), con001, sql)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMING))
-def test_stream_query_matches_reference_sql(spark, sf0001, name):
+def test_stream_query_matches_sql(spark, sf0001, name):
     fn, sql = STREAMING[name]
     compare(fn(spark, sf0001), duck(sf0001), sql)
 
@@ -86,7 +86,7 @@ ODD = ["parse_payload", "dq_rule_flags", "quality_report", "window_stats", "dq_i
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_odd_rows_match_reference_sql(spark, odd, name):
+def test_odd_rows_match_sql(spark, odd, name):
     """The small table copy with NULLs, repeated rows and repeated keys."""
     fn, sql = BATCH[name]
     compare(fn(spark, odd), duck(odd), sql)

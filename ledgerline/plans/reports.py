@@ -238,3 +238,66 @@ per_merchant AS (
 SELECT merchant, purchase_usd, refund_usd, refunds,
        CASE WHEN purchase_usd <> 0 THEN refund_usd / purchase_usd END AS refund_ratio
 FROM per_merchant"""
+
+
+# Velocity alerts: a window is unusual for an account when it holds at least ALERT_MIN_COUNT
+# transactions and at least ALERT_RATIO times the account's average over its previous
+# TRAILING_WINDOWS active windows.
+TRAILING_WINDOWS = 12
+ALERT_RATIO = 3.0
+ALERT_MIN_COUNT = 3
+
+
+def account_velocity_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    trailing: int = TRAILING_WINDOWS,
+    ratio: float = ALERT_RATIO,
+    min_count: int = ALERT_MIN_COUNT,
+) -> DataFrame:
+    """5-minute windows in which an account transacts far more than it usually does.
+
+    Counts are first aggregated per account and window, so the trailing window runs over
+    one row per active window of an account, however many records a busy account has.
+    """
+    per_window = (
+        enriched_log(spark, data_dir)
+        .groupBy("account_id", F.window("event_ts", "5 minutes").start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_usd").alias("volume_usd"))
+    )
+    before = Window.partitionBy("account_id").orderBy("window_start").rowsBetween(-trailing, -1)
+    with_history = per_window.withColumns(
+        {
+            "trailing_windows": F.count(F.lit(1)).over(before),
+            "trailing_avg": F.avg("tx_count").over(before),
+        }
+    )
+    alerts = with_history.filter(
+        (F.col("trailing_windows") > 0)
+        & (F.col("tx_count") >= F.lit(min_count))
+        & (F.col("tx_count") >= F.col("trailing_avg") * F.lit(ratio))
+    )
+    return alerts.select(
+        "account_id",
+        "window_start",
+        "tx_count",
+        "volume_usd",
+        "trailing_windows",
+        "trailing_avg",
+        (F.col("tx_count") / F.col("trailing_avg")).alias("ratio"),
+    )
+
+ACCOUNT_VELOCITY_ALERTS_SQL = f"""WITH {LOG_CTES},
+per_window AS (
+  SELECT account_id, window_start, count(*) AS tx_count, sum(amount_usd) AS volume_usd
+  FROM enriched GROUP BY account_id, window_start
+), history AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY account_id ORDER BY window_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+      AS trailing_windows,
+    avg(tx_count) OVER (PARTITION BY account_id ORDER BY window_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+      AS trailing_avg
+  FROM per_window
+)
+SELECT account_id, window_start, tx_count, volume_usd, trailing_windows, trailing_avg, tx_count / trailing_avg AS ratio
+FROM history WHERE trailing_windows > 0 AND tx_count >= 3 AND tx_count >= trailing_avg * 3.0"""

@@ -53,3 +53,24 @@ def test_backfill_rerun_replaces_instead_of_appending(spark, sf0001):
     assert again.count() == again.select("partition", "offset").distinct().count()
     assert read_back(spark, outputs.windows, WINDOW_SCHEMA).count() == windows
     assert read_back(spark, outputs.dead_letters, DEAD_LETTER_FILE_SCHEMA).count() == dead
+
+
+def test_velocity_alerts_match_a_plain_python_scan(spark, sf001):
+    from collections import defaultdict
+
+    from ledgerline.plans.reports import account_velocity_alerts
+
+    got = {(r.account_id, r.window_start): r.tx_count for r in account_velocity_alerts(spark, sf001).collect()}
+    counts = defaultdict(dict)
+    rows = enriched_log(spark, sf001).select("account_id", F.window("event_ts", "5 minutes").start.alias("w"))
+    for r in rows.collect():
+        counts[r.account_id][r.w] = counts[r.account_id].get(r.w, 0) + 1
+    want = {}
+    for account, per_window in counts.items():
+        ordered = sorted(per_window.items())
+        for i, (w, n) in enumerate(ordered):
+            history = [c for _, c in ordered[max(0, i - 12):i]]
+            if history and n >= 3 and n >= 3.0 * sum(history) / len(history):
+                want[(account, w)] = n
+    assert got == want
+    assert got, "the hot account should raise at least one alert"

@@ -45,6 +45,7 @@ BATCH = {
     "currency_mix": (reports.currency_mix, reports.CURRENCY_MIX_SQL),
     "type_mix_by_region": (reports.type_mix_by_region, reports.TYPE_MIX_BY_REGION_SQL),
     "refund_ratio_by_merchant": (reports.refund_ratio_by_merchant, reports.REFUND_RATIO_BY_MERCHANT_SQL),
+    "account_velocity_alerts": (reports.account_velocity_alerts, reports.ACCOUNT_VELOCITY_ALERTS_SQL),
     "backfill_from_topic": (backfill.backfill_from_topic, backfill.BACKFILL_FROM_TOPIC_SQL),
     "read_enriched_partition": (backfill.read_enriched_partition, backfill.READ_ENRICHED_PARTITION_SQL),
 }

@@ -61,7 +61,8 @@ WINDOW_SCHEMA = T.StructType(
     ]
 )
 
-DEAD_LETTER_FILE_SCHEMA = T.StructType(
+# Records published as files in place of a topic: key, value and topic name.
+PUBLISHED_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
         T.StructField("value", T.BinaryType()),
@@ -99,7 +100,7 @@ def read_window_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
 
 def read_dead_letters(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Dead letters written by the job: position, key and reason read from the JSON value."""
-    records = read_back(spark, paths.dead_letters, DEAD_LETTER_FILE_SCHEMA)
+    records = read_back(spark, paths.dead_letters, PUBLISHED_RECORD_SCHEMA)
     value = F.from_json(
         F.col("value").cast("string"),
         "partition INT, offset BIGINT, dq_reason STRING",
@@ -394,13 +395,33 @@ def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> Da
 
 
 
+def stream_enriched_topic(spark: SparkSession, data_dir: str, kafka: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream enriched rows to the enriched topic as keyed JSON (key: account id).
+
+    Downstream consumers that read topics rather than tables get every valid, enriched
+    record with its log position. Returns the published records as text key and value.
+    """
+    from ledgerline.operators.codec import keyed_json
+    from ledgerline.sources.log import start_log_stream
+
+    folders = RunFolders(spark, "enriched-topic")
+    out = folders.output("topic")
+    rows = enriched(checked(topic_stream(spark, data_dir)))
+    records = keyed_json(rows, "account_id", ENRICHED_COLUMNS)
+    run_until_done(
+        [start_log_stream(records, checkpoint=folders.checkpoint("topic"), path=None if kafka else out,
+                          kafka=kafka, topic=config.ENRICHED_TOPIC, trigger=DRAIN)]
+    )
+    published = read_back(spark, out, PUBLISHED_RECORD_SCHEMA)
+    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 # --- The same results stated in SQL (DuckDB) --------------------------------------------
 # A single drained micro-batch moves the watermark to the largest valid event time minus
 # the delay; the closing empty batch then emits every window that ends at or before it.
 
 STREAM_TRANSACTIONS_JOB_SQL = ENRICHED_LOG_SQL
 STREAM_ENRICHED_TABLE_SQL = ENRICHED_LOG_SQL
-RESTART_AFTER_STOP_SQL = ENRICHED_LOG_SQL
 
 STREAM_SOURCE_REPLAY_SQL = f"""WITH {LOG_PARSED_CTES}
 SELECT "partition", "offset", kafka_key, kafka_ts, transaction_id, account_id, merchant, amount, currency,
@@ -436,24 +457,3 @@ STREAM_DEAD_LETTERS_SQL = f"""WITH {LOG_CTES}
 SELECT "partition", "offset", coalesce(account_id, kafka_key) AS key, dq_reason FROM checked WHERE NOT is_valid"""
 
 STREAM_DEAD_LETTER_MONITOR_SQL = DEAD_LETTER_SUMMARY_SQL
-
-
-def stream_enriched_topic(spark: SparkSession, data_dir: str, kafka: Mapping[str, str] | None = None) -> DataFrame:
-    """Stream enriched rows to the enriched topic as keyed JSON (key: account id).
-
-    Downstream consumers that read topics rather than tables get every valid, enriched
-    record with its log position. Returns the published records as text key and value.
-    """
-    from ledgerline.operators.codec import keyed_json
-    from ledgerline.sources.log import start_log_stream
-
-    folders = RunFolders(spark, "enriched-topic")
-    out = folders.output("topic")
-    rows = enriched(checked(topic_stream(spark, data_dir)))
-    records = keyed_json(rows, "account_id", ENRICHED_COLUMNS)
-    run_until_done(
-        [start_log_stream(records, checkpoint=folders.checkpoint("topic"), path=None if kafka else out,
-                          kafka=kafka, topic=config.ENRICHED_TOPIC, trigger=DRAIN)]
-    )
-    published = read_back(spark, out, DEAD_LETTER_FILE_SCHEMA)
-    return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -41,18 +41,18 @@ def test_backfill_rerun_replaces_instead_of_appending(spark, sf0001):
     from ledgerline.plans.backfill import BackfillOutputs, backfill_from_topic
     from ledgerline.session import RunFolders
     from ledgerline.sources.tables import read_back
-    from ledgerline.streaming.queries import DEAD_LETTER_FILE_SCHEMA, WINDOW_SCHEMA
+    from ledgerline.streaming.queries import PUBLISHED_RECORD_SCHEMA, WINDOW_SCHEMA
 
     root = RunFolders(spark, "backfill-rerun").root
     first = backfill_from_topic(spark, sf0001, output_root=root).count()
     outputs = BackfillOutputs(root)
     windows = read_back(spark, outputs.windows, WINDOW_SCHEMA).count()
-    dead = read_back(spark, outputs.dead_letters, DEAD_LETTER_FILE_SCHEMA).count()
+    dead = read_back(spark, outputs.dead_letters, PUBLISHED_RECORD_SCHEMA).count()
     again = backfill_from_topic(spark, sf0001, output_root=root)
     assert again.count() == first
     assert again.count() == again.select("partition", "offset").distinct().count()
     assert read_back(spark, outputs.windows, WINDOW_SCHEMA).count() == windows
-    assert read_back(spark, outputs.dead_letters, DEAD_LETTER_FILE_SCHEMA).count() == dead
+    assert read_back(spark, outputs.dead_letters, PUBLISHED_RECORD_SCHEMA).count() == dead
 
 
 def test_velocity_alerts_match_a_plain_python_scan(spark, sf001):

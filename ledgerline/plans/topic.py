@@ -16,7 +16,7 @@ from ledgerline.functions.parsing import is_json_text, utf8_text
 from ledgerline.functions.quality import transaction_rules
 from ledgerline.operators.codec import decode_envelope, parse_payload, with_event_time
 from ledgerline.operators.gaps import offset_gaps as find_offset_gaps
-from ledgerline.operators.quality import rule_flags
+from ledgerline.operators.quality import FLAG_COLUMNS, rule_flags
 from ledgerline.operators.windows import assign_window, window_stats
 from ledgerline.plans.pipeline import EVENT_TS_SQL, LOG_CTES, LOG_PARSED_CTES, checked, enriched, log_records
 
@@ -43,7 +43,7 @@ def rule_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quality rules evaluated on every record, and whether it is valid."""
     parsed = with_event_time(parse_payload(decode_envelope(log_records(spark, data_dir))))
     flags = rule_flags(parsed, transaction_rules())
-    return flags.select("partition", "offset", "ids_ok", "amount_ok", "currency_ok", "type_ok", "time_ok", "is_valid")
+    return flags.select("partition", "offset", *FLAG_COLUMNS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

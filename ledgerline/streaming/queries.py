@@ -285,9 +285,14 @@ def _complete_counts(spark: SparkSession, counts: DataFrame, job: str, schema: T
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running record counts per quality outcome and reason; returns the latest result."""
-    counts = checked(topic_stream(spark, data_dir)).groupBy("dq_status", "dq_reason").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    return running_quality_counts(spark, table_path(data_dir, "txn_log"))
+
+
+def running_quality_counts(spark: SparkSession, source: str, **read_options) -> DataFrame:
+    """Running quality counts over the log-record files at ``source``, however they are
+    split into micro-batches; returns the latest complete result."""
+    raw = read_log(spark, source, streaming=True, **read_options)
+    counts = checked(raw).groupBy("dq_status", "dq_reason").agg(F.count(F.lit(1)).alias("records"))
     schema = T.StructType(
         [
             T.StructField("dq_status", T.StringType()),
@@ -299,13 +304,18 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dead_letter_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of dead letters and distinct accounts per reason.
+    """Running count of dead letters and distinct accounts per reason."""
+    return dead_letter_monitor(spark, table_path(data_dir, "dlq_log"))
+
+
+def dead_letter_monitor(spark: SparkSession, source: str, **read_options) -> DataFrame:
+    """Running dead-letter counts over the log-record files at ``source``.
 
     Streaming aggregations cannot count distinct values directly, so a second query keeps
     the distinct (reason, account) pairs with streaming deduplication and counts them; the
     latest results of both are joined on the reason.
     """
-    decoded = decode_dead_letters(topic_stream(spark, data_dir, "dlq_log"))
+    decoded = decode_dead_letters(read_log(spark, source, streaming=True, **read_options))
     records = decoded.groupBy("dq_reason").agg(F.count(F.lit(1)).alias("records"))
     accounts = (
         decoded.filter(F.col("account_id").isNotNull())

@@ -96,3 +96,23 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001):
     windows = read_window_table(spark, paths)
     keys = ["window_start", "merchant", "region", "transaction_type"]
     assert windows.count() == windows.select(*keys).distinct().count()
+
+
+def test_running_counts_do_not_depend_on_batches(spark, sf0001):
+    from ledgerline.plans.dead_letters import dead_letter_summary
+    from ledgerline.plans.topic import quality_report
+    from ledgerline.streaming.queries import dead_letter_monitor, running_quality_counts
+
+    folders = RunFolders(spark, "running-counts")
+    for table in ("txn_log", "dlq_log"):
+        raw = spark.read.schema(LOG_SCHEMA).parquet(f"{sf0001}/{table}.parquet")
+        landing = folders.input(table)
+        for k in range(4):
+            raw.filter(F.pmod("offset", F.lit(4)) == k).coalesce(1).write.mode("append").parquet(landing)
+
+    quality = running_quality_counts(spark, folders.input("txn_log"), max_files_per_trigger=1)
+    want = quality_report(spark, sf0001).select("dq_status", "dq_reason", "records")
+    assert sorted(quality.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+    monitor = dead_letter_monitor(spark, folders.input("dlq_log"), max_files_per_trigger=1)
+    assert sorted(monitor.collect(), key=repr) == sorted(dead_letter_summary(spark, sf0001).collect(), key=repr)

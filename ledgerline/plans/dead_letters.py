@@ -153,12 +153,26 @@ def revalidate(raw: DataFrame) -> DataFrame:
     from ledgerline.operators.codec import with_event_time
     from ledgerline.operators.quality import check
 
-    parsed = raw.select(
+    letters = raw.select(
         "partition",
         "offset",
         F.from_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
     ).select(F.inline(F.array(F.struct("partition", "offset", "v"))))
-    original = F.from_json(F.col("v.raw_payload"), config.PAYLOAD_SCHEMA)
+    # Each JSON text is parsed once: the one-element inline keeps the parse of the raw
+    # payload from being copied into every field that reads it.
+    parsed = letters.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    "partition",
+                    "offset",
+                    "v",
+                    F.from_json(F.col("v.raw_payload"), config.PAYLOAD_SCHEMA).alias("original"),
+                )
+            )
+        )
+    )
+    original = F.col("original")
     has_raw = F.col("v.raw_payload").isNotNull()
     fields = {
         name: F.when(has_raw, original.getField(name)).otherwise(F.col("v").getField(name))

@@ -145,3 +145,14 @@ def test_reason_codes_are_the_documented_ones():
     assert config.REASON_CODES == (
         "AMOUNT_OUT_OF_RANGE", "INVALID_CURRENCY", "INVALID_TRANSACTION_TYPE", "MISSING_REQUIRED_FIELD"
     )
+
+
+def test_custom_rule_rejects_far_future_event_times(spark):
+    from ledgerline.functions.quality import Rule, transaction_rules
+
+    future_ok = F.col("event_ts") <= F.timestamp_add("DAY", F.lit(1), F.lit(dt.datetime(2024, 1, 16)))
+    rules = transaction_rules() + [Rule("future_ok", future_ok, "EVENT_TIME_IN_FUTURE", F.col("event_ts").isNotNull())]
+    rows = [base(transaction_id="now"), base(transaction_id="later", timestamp="2085-01-01T00:00:00Z"),
+            base(transaction_id="both", timestamp="2085-01-01T00:00:00Z", currency="XYZ")]
+    out = {r.transaction_id: r.dq_reason for r in check(frame(spark, rows), rules).collect()}
+    assert out == {"now": None, "later": "EVENT_TIME_IN_FUTURE", "both": "INVALID_CURRENCY"}

@@ -16,14 +16,25 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark_context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 class RunFolders:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
+from ledgerline.session import spark_context
 
 
 def read_log(
@@ -43,7 +44,7 @@ def read_log(
     file source that holds fewer files than that spreads their rows round-robin before
     any parsing, and one with more files is read as it is.
     """
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    target = min_partitions or default_parallelism(spark)
     if kafka is not None:
         reader = spark.readStream if streaming else spark.read
         options = kafka_source_options(
@@ -65,7 +66,7 @@ def read_log(
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
         stream = reader.parquet(folder)
-        return stream.repartition(target) if files < target else stream
+        return stream.repartition(target) if target and files < target else stream
     return spread(spark, spark.read.schema(config.LOG_SCHEMA).parquet(path), target)
 
 
@@ -76,10 +77,20 @@ def spread(spark: SparkSession, df: DataFrame, target: int | None = None) -> Dat
     CPU-heavy JSON parse on a few cores. Only then are the rows spread round-robin; a large
     input already has more splits than cores and is left as it is.
     """
-    target = target or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = target or default_parallelism(spark)
+    if not target:
+        return df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism, or None where the session does not expose it."""
+    context = spark_context(spark)
+    return context.defaultParallelism if context is not None else None
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None, int]:
@@ -88,9 +99,14 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None, i
     A file stream watches a folder: a single file is watched through its folder and a
     name filter.
     """
-    jvm = spark.sparkContext._jvm
+    context = spark_context(spark)
+    if context is None:
+        is_file = path.rstrip("/").endswith(".parquet")
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return (folder, name, 1) if is_file else (path, None, 0)
+    jvm = context._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(context._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return hpath.getParent().toString(), hpath.getName(), 1
     files = 0

@@ -30,20 +30,33 @@ def risk_tier(
     return score.otherwise(F.lit(default))
 
 
+# Type of the rates when the amount is a decimal: exact to four places, as the rates are given.
+RATE_DECIMAL = "decimal(10,4)"
+
+
 def to_usd(
     amount_col: str = "amount",
     currency_col: str = "currency",
     rates: Mapping[str, float] = config.USD_RATES,
     fallback_rate: float = config.FALLBACK_RATE,
+    exact: bool = False,
 ) -> Column:
-    """Amount times its currency's fixed rate, unrounded; unknown currencies keep the fallback rate."""
+    """Amount times its currency's fixed rate, unrounded; unknown currencies keep the fallback rate.
+
+    With ``exact`` (for a decimal amount) the rates are decimals too, so the product and every
+    sum over it stay exact; otherwise they are doubles, like the amount.
+    """
     amount, currency = F.col(amount_col), F.col(currency_col)
+
+    def rate(value: float) -> Column:
+        return F.lit(str(value)).cast(RATE_DECIMAL) if exact else F.lit(float(value))
+
     expr = None
     for code in sorted(rates):
         cond = currency == F.lit(code)
-        value = amount * F.lit(float(rates[code]))
+        value = amount * rate(rates[code])
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    fallback = amount if fallback_rate == 1.0 else amount * F.lit(float(fallback_rate))
+    fallback = amount * rate(fallback_rate) if exact or fallback_rate != 1.0 else amount
     return fallback if expr is None else expr.otherwise(fallback)
 
 

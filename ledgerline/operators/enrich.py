@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from ledgerline import config
 from ledgerline.functions.enrichment import risk_tier, to_usd, utc_date, utc_hour
@@ -28,11 +29,16 @@ def with_time_parts(df: DataFrame, ts_col: str = "event_ts") -> DataFrame:
 
 
 def enrich(df: DataFrame) -> DataFrame:
-    """All enrichment columns in one projection."""
+    """All enrichment columns in one projection.
+
+    A decimal ``amount`` is converted exactly (decimal rates), so money sums stay exact;
+    a double amount is converted in doubles.
+    """
+    exact = isinstance(df.schema["amount"].dataType, T.DecimalType)
     return df.withColumns(
         {
             "risk_score": risk_tier(),
-            "amount_usd": to_usd(),
+            "amount_usd": to_usd(exact=exact),
             "processing_date": utc_date("event_ts"),
             "processing_hour": utc_hour("event_ts"),
         }

@@ -156,3 +156,20 @@ def test_custom_rule_rejects_far_future_event_times(spark):
             base(transaction_id="both", timestamp="2085-01-01T00:00:00Z", currency="XYZ")]
     out = {r.transaction_id: r.dq_reason for r in check(frame(spark, rows), rules).collect()}
     assert out == {"now": None, "later": "EVENT_TIME_IN_FUTURE", "both": "INVALID_CURRENCY"}
+
+
+def test_decimal_amounts_stay_exact(spark, sf0001):
+    from decimal import Decimal
+
+    from ledgerline.operators.windows import window_stats
+    from ledgerline.plans.landed import checked_landed
+
+    rows = checked_landed(spark, sf0001).filter("dq_status = 'VALID'")
+    exact = enrich(rows.withColumn("amount", F.col("amount").cast("decimal(18,5)")))
+    assert str(exact.schema["amount_usd"].dataType).startswith("DecimalType")
+    eur = exact.filter("currency = 'EUR'").select("amount", "amount_usd").first()
+    assert eur.amount_usd == eur.amount * Decimal("1.0800")
+    stats = window_stats(exact)
+    total = stats.agg(F.sum("total_volume_usd")).first()[0]
+    assert total == exact.agg(F.sum("amount_usd")).first()[0]
+    assert isinstance(total, Decimal)

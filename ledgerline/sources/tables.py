@@ -53,9 +53,17 @@ def start_table_stream(
     name: str | None = None,
     trigger: Mapping[str, object] | None = None,
     output_mode: str = "append",
+    cluster: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a Parquet table; the checkpoint plus the sink's metadata log make
-    the files exactly-once across restarts."""
+    the files exactly-once across restarts.
+
+    With ``cluster`` each micro-batch is shuffled by the partition values first, so every
+    folder gets one file per batch instead of one per task; that costs a shuffle of the
+    batch and puts a folder's rows in one task, so it suits moderate batch sizes.
+    """
+    if cluster and partition_cols:
+        df = df.repartition(*partition_cols)
     writer = (
         df.writeStream.format("parquet")
         .option("path", path)

@@ -91,13 +91,16 @@ def enriched_stream(checked_df: DataFrame) -> DataFrame:
     return rows.select(*[f.name for f in ENRICHED_TABLE_SCHEMA.fields])
 
 
-def start_enriched_table(checked_df: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+def start_enriched_table(
+    checked_df: DataFrame, paths: JobPaths, trigger: Mapping[str, object], cluster: bool = False
+) -> StreamingQuery:
     return start_table_stream(
         enriched_stream(checked_df),
         path=paths.enriched,
         checkpoint=paths.checkpoint("enriched"),
         partition_cols=ENRICHED_PARTITIONS,
         trigger=trigger,
+        cluster=cluster,
     )
 
 

@@ -116,3 +116,22 @@ def test_running_counts_do_not_depend_on_batches(spark, sf0001):
 
     monitor = dead_letter_monitor(spark, folders.input("dlq_log"), max_files_per_trigger=1)
     assert sorted(monitor.collect(), key=repr) == sorted(dead_letter_summary(spark, sf0001).collect(), key=repr)
+
+
+def test_clustered_enriched_table_writes_one_file_per_folder(spark, sf0001):
+    from ledgerline.streaming.job import start_enriched_table
+
+    paths = JobPaths.under(RunFolders(spark, "clustered").root)
+    raw = read_log(spark, f"{sf0001}/txn_log.parquet", streaming=True)
+    q = start_enriched_table(checked(raw), paths, {"availableNow": True}, cluster=True)
+    q.awaitTermination()
+    files = {}
+    for root, _, names in os.walk(paths.enriched):
+        if "_spark_metadata" in root:
+            continue
+        n = len([x for x in names if x.endswith(".parquet")])
+        if n:
+            files[root] = n
+    assert files and set(files.values()) == {1}
+    table = read_enriched_table(spark, paths)
+    assert table.count() == table.select("partition", "offset").distinct().count()

@@ -62,8 +62,15 @@ def parse_payload(
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp", out_col: str = "event_ts") -> DataFrame:
-    """Add the UTC event time read from ISO-8601 text; NULL when unreadable."""
-    return df.withColumn(out_col, event_time(text_col))
+    """Add the UTC event time read from ISO-8601 text; NULL when unreadable.
+
+    Like the payload, the time is materialised through a one-element ``inline``: the quality
+    filter and the later projections then read the column instead of each re-running the
+    pattern match and the parse.
+    """
+    kept = [c for c in df.columns if c != out_col]
+    packed = F.struct(*[F.col(f"`{c}`") for c in kept], event_time(text_col).alias(out_col))
+    return df.select(F.inline(F.array(packed)))
 
 
 def parse_log(raw: DataFrame, schema: T.StructType = config.PAYLOAD_SCHEMA) -> DataFrame:

@@ -90,7 +90,8 @@ def topic_inspect(spark: SparkSession, data_dir: str, n: int | None = None) -> D
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids carried by two or more records, as producer retries cause.
 
-    ``distinct_payloads`` = 1 means pure re-sends of the same bytes.
+    ``distinct_payloads`` = 1 means pure re-sends of the same bytes. Payloads are compared by
+    their SHA-256 digest, so the shuffle carries 32 bytes per record instead of the payload.
     """
     raw = log_records(spark, data_dir)
     parsed = parse_payload(decode_envelope(raw)).select("transaction_id", "partition", "kafka_ts", "payload")
@@ -99,7 +100,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         ids.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.col("payload").cast("binary")).alias("distinct_payloads"),
+            F.count_distinct(F.unhex(F.sha2(F.col("payload").cast("binary"), 256))).alias("distinct_payloads"),
             F.min("kafka_ts").alias("first_kafka_ts"),
             F.max("kafka_ts").alias("last_kafka_ts"),
             F.count_distinct("partition").alias("partitions"),

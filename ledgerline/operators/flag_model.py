@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 # Prior strength: a value seen in n training rows is shrunk toward the overall rate as
 # if it had this many extra rows at that rate.
 SMOOTHING = 50.0
-# Largest weight table that is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
+# Largest weight table that is broadcast to every task: about 10 MB of value text and weights,
+# in line with Spark's default broadcast threshold.
+BROADCAST_ROWS = 200_000
 NULL_VALUE = "<null>"
 
 

@@ -28,3 +28,21 @@ def test_spread_only_touches_small_inputs(spark):
     wide = spark.range(100).repartition(8)
     assert spread(spark, wide, 4).rdd.getNumPartitions() == 8
     assert sorted(r.id for r in spread(spark, small, 4).collect()) == list(range(100))
+
+
+def test_flag_model_scores_the_same_without_broadcast(spark, sf0001, monkeypatch):
+    import datetime as dt
+
+    from ledgerline.operators import flag_model
+    from ledgerline.plans.pipeline import enriched_log
+
+    rows = enriched_log(spark, sf0001).filter("is_flagged IS NOT NULL")
+    cut = F.lit(dt.date(2026, 3, 6))
+    model = flag_model.train(rows.filter(F.col("processing_date") < cut))
+    scored = rows.filter(F.col("processing_date") >= cut)
+    small = {(r.partition, r.offset): r.flag_probability for r in flag_model.score(scored, model).collect()}
+    monkeypatch.setattr(flag_model, "BROADCAST_ROWS", 0)
+    # Beyond the limit the weights are joined with a shuffle instead of a broadcast.
+    large = {(r.partition, r.offset): r.flag_probability for r in flag_model.score(scored, model).collect()}
+    assert small.keys() == large.keys() and small
+    assert all(abs(small[k] - large[k]) < 1e-12 for k in small)

@@ -46,3 +46,19 @@ def test_flag_model_scores_the_same_without_broadcast(spark, sf0001, monkeypatch
     large = {(r.partition, r.offset): r.flag_probability for r in flag_model.score(scored, model).collect()}
     assert small.keys() == large.keys() and small
     assert all(abs(small[k] - large[k]) < 1e-12 for k in small)
+
+
+def test_views_answer_like_the_jobs(spark, sf0001):
+    from ledgerline.plans.reports import daily_region_volume
+    from ledgerline.plans.views import register_views
+
+    names = register_views(spark, sf0001, prefix="t_")
+    assert names[0] == "t_txn_parsed"
+    by_sql = spark.sql(
+        "SELECT processing_date, region, transaction_type, count(*) AS tx_count "
+        "FROM t_txn_enriched GROUP BY processing_date, region, transaction_type"
+    )
+    by_job = daily_region_volume(spark, sf0001).select("processing_date", "region", "transaction_type", "tx_count")
+    assert sorted(by_sql.collect(), key=repr) == sorted(by_job.collect(), key=repr)
+    status = {r.dq_status: r.n for r in spark.sql("SELECT dq_status, count(*) AS n FROM t_txn_checked GROUP BY 1").collect()}
+    assert sum(status.values()) == spark.sql("SELECT count(*) FROM t_txn_parsed").first()[0]

@@ -15,6 +15,7 @@ from ledgerline import config
 from ledgerline.functions.parsing import event_time
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import table_path
+from ledgerline.plans.pipeline import CHECK_CTES_TEMPLATE, EVENT_TS_SQL
 
 # JSON value of a dead-letter record, as written by current and older writers.
 DEAD_LETTER_SCHEMA = T.StructType(
@@ -197,3 +198,51 @@ def revalidate(raw: DataFrame) -> DataFrame:
 def dead_letter_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dead letter re-checked against the current rules, with old and new outcome."""
     return revalidate(dead_letter_records(spark, data_dir))
+
+
+def _field_sql(src: str, name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "text":
+        return f"CASE WHEN json_type({src}, {path}) = 'VARCHAR' THEN {src} ->> {path} END"
+    if kind == "double":
+        return (
+            f"CASE WHEN json_type({src}, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN CAST({src} ->> {path} AS DOUBLE) "
+            f"WHEN json_type({src}, {path}) = 'VARCHAR' AND {src} ->> {path} = 'NaN' THEN CAST('NaN' AS DOUBLE) END"
+        )
+    return f"CASE WHEN json_type({src}, {path}) = 'BOOLEAN' THEN CAST({src} ->> {path} AS BOOLEAN) END"
+
+
+_KINDS = {"amount": "double", "is_flagged": "boolean"}
+
+DEAD_LETTER_REVALIDATE_SQL = (
+    f"""WITH {_DLQ_CTES},
+raw AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM dlq_log
+), src AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.raw_payload') = 'VARCHAR' THEN j ->> '$.raw_payload' END AS raw_text
+  FROM raw
+), picked AS (
+  SELECT "partition", "offset", raw_text IS NOT NULL AS from_raw_payload,
+    CASE WHEN raw_text IS NULL THEN j
+         WHEN json_valid(raw_text) AND json_type(raw_text) = 'OBJECT' THEN raw_text END AS p
+  FROM src
+), typed AS (
+  SELECT picked."partition", picked."offset", f.source_partition, f.source_offset,
+         f.dq_reason AS previous_reason, from_raw_payload,
+    """
+    + ",\n    ".join(
+        f"{_field_sql('p', n, _KINDS.get(n, 'text'))} AS \"{n}\"" for n in config.TRANSACTION_COLUMNS
+    )
+    + """
+  FROM picked JOIN f ON picked."partition" = f."partition" AND picked."offset" = f."offset"
+),"""
+    + CHECK_CTES_TEMPLATE.format(event_ts=EVENT_TS_SQL, source="typed")
+    + """
+SELECT "partition", "offset", source_partition, source_offset, transaction_id, account_id, previous_reason,
+       from_raw_payload, dq_status, dq_reason
+FROM checked"""
+)

@@ -35,6 +35,7 @@ BATCH = {
     "landed_window_stats": (landed.landed_window_stats, landed.LANDED_WINDOW_STATS_SQL),
     "dead_letter_decode": (dead_letters.dead_letter_decode, dead_letters.DEAD_LETTER_DECODE_SQL),
     "dead_letter_summary": (dead_letters.dead_letter_summary, dead_letters.DEAD_LETTER_SUMMARY_SQL),
+    "dead_letter_revalidate": (dead_letters.dead_letter_revalidate, dead_letters.DEAD_LETTER_REVALIDATE_SQL),
     "daily_region_volume": (reports.daily_region_volume, reports.DAILY_REGION_VOLUME_SQL),
     "hourly_volume_profile": (reports.hourly_volume_profile, reports.HOURLY_VOLUME_PROFILE_SQL),
     "top_merchants_by_volume": (reports.top_merchants_by_volume, reports.TOP_MERCHANTS_BY_VOLUME_SQL),
@@ -83,7 +84,7 @@ def test_stream_query_matches_sql(spark, sf0001, name):
 ODD = ["parse_payload", "dq_rule_flags", "quality_report", "window_stats", "dq_invalid", "dq_valid",
        "dead_letter_summary", "distinct_transactions", "duplicate_deliveries", "offset_gap_check",
        "rejects_by_account", "top_accounts_by_count", "partition_summary", "metadata_source_counts",
-       "top_merchants_by_volume", "refund_ratio_by_merchant", "daily_region_volume"]
+       "top_merchants_by_volume", "refund_ratio_by_merchant", "daily_region_volume", "dead_letter_revalidate"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -54,58 +54,61 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return elements, counts.astype(float)
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = ROWS * BANDS) -> np.ndarray:
-    """For each of ``size`` coordinates, the earliest dart that lands inside an element's weight.
+def dart_signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int = ROWS * BANDS) -> np.ndarray:
+    """A row for each non-empty weighted set: per coordinate, the earliest dart inside an element's weight.
 
     The weight axis of an element is cut at 0, 1, 2, 4 and so on, and each cut region gets darts at
-    random times, as many as it is wide. Both depend on the element alone, so documents share their
-    darts as far as their weights reach. Throwing stops once every coordinate has a dart.
+    random times, as many as it is wide. Both depend on the element alone, so sets share their darts
+    as far as their weights reach. A set is done once every coordinate has a dart.
     """
-    keys, lows, widths, tops = [], [], [], []
+    element = np.concatenate([x for x, _ in sets])
+    weight = np.concatenate([w for _, w in sets])
+    of = np.repeat(np.arange(len(sets)), [len(x) for x, _ in sets])
+    regions = []
     low, width, level = 0.0, 1.0, 0
-    while (inside := weights > low).any():
-        keys.append(_mix(_mix(elements[inside]) + np.uint64(level + 1)))
-        n = len(keys[-1])
-        lows.append(np.full(n, low))
-        widths.append(np.full(n, width))
-        tops.append(weights[inside])
+    while len(inside := np.flatnonzero(weight > low)):
+        n = len(inside)
+        regions.append((_mix(_mix(element[inside]) + np.uint64(level + 1)), of[inside], np.full(n, low), np.full(n, width), weight[inside]))
         low, width, level = low + width, low + width, level + 1
-    state, low, width, top = (np.concatenate(x) for x in (keys, lows, widths, tops))
+    state, owner, low, width, top = map(np.concatenate, zip(*regions))
+    cut = top < low + width  # darts of these regions can land above the weight
     pace = size * width
     time = -np.log1p(-_unit(state)) / pace
-    limit = (np.log(size) + 2) / weights.sum()
-    signature, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
+    limit = (np.log(size) + 2) / np.bincount(of, weight, len(sets))
+    signature, filled = np.zeros(len(sets) * size, np.uint64), np.zeros(len(sets) * size, bool)
     while not filled.all():
-        times, darts = [], []
-        live = np.flatnonzero(time < limit)
+        times, darts, cells = [], [], []
+        live = np.flatnonzero(time < limit[owner])
         while len(live):
-            dart = _mix(state[live] ^ np.uint64(0xD1B54A32D192ED03))
-            hit = low[live] + width[live] * _unit(_mix(dart + _ODD)) < top[live]
-            times.append(time[live][hit])
-            darts.append(dart[hit])
-            state[live] = _mix(state[live] + _ODD)
-            time[live] -= np.log1p(-_unit(state[live])) / pace[live]
-            live = live[time[live] < limit]
+            now, at, whose = state[live], time[live], owner[live]
+            dart = _mix(now ^ np.uint64(0xD1B54A32D192ED03))
+            cell = whose * size + (dart % np.uint64(size)).astype(np.int64)
+            missed = np.flatnonzero(cut[live])
+            if len(missed):
+                edge = live[missed]
+                missed = missed[low[edge] + width[edge] * _unit(_mix(dart[missed] + _ODD)) >= top[edge]]
+            times.append(np.delete(at, missed))
+            darts.append(np.delete(dart, missed))
+            cells.append(np.delete(cell, missed))
+            now = state[live] = _mix(now + _ODD)
+            at = time[live] = at - np.log1p(-_unit(now)) / pace[live]
+            live = live[at < limit[whose]]
         if darts:
-            found = np.concatenate(darts)[np.argsort(-np.concatenate(times), kind="stable")]
-            place = (found % np.uint64(size)).astype(int)
-            fresh = np.zeros(size, np.uint64)
-            fresh[place] = found  # the earliest comes last
-            new = np.zeros(size, bool)
-            new[place] = True
-            new &= ~filled
-            signature[new] = fresh[new]
-            filled |= new
-        limit *= 2
-    return signature
-
-
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One number for each band of the signature."""
-    rows = signature.reshape(-1, ROWS)
-    keys = np.arange(len(rows), dtype=np.uint64)
+            cell, dart = np.concatenate(cells), np.concatenate(darts)
+            fresh = np.flatnonzero(~filled[cell])
+            latest = fresh[np.argsort(-np.concatenate(times)[fresh])]
+            signature[cell[latest]] = dart[latest]  # the earliest comes last
+            filled[cell] = True
+        limit = np.where(filled.reshape(-1, size).all(1), limit, 2 * limit)
+    return signature.reshape(-1, size)
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One number for each band of each signature."""
+    rows = signatures.reshape(len(signatures), -1, ROWS)
+    keys = np.tile(np.arange(rows.shape[1], dtype=np.uint64), (len(rows), 1))
     for i in range(ROWS):
-        keys = _mix(keys + rows[:, i] + _ODD)
+        keys = _mix(keys + rows[:, :, i] + _ODD)
     return keys.view(np.int64)
 
 
@@ -123,12 +126,14 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, bands = [], []
-            for text in batch.column(1):
-                elements, weights = shingles(text.as_py())
-                digests.append(xxhash.xxh3_128_digest(elements.tobytes() + weights.tobytes()))
-                bands.append(band_keys(dart_signature(elements, weights)) if len(elements) else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], schema=schema)
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                sets = [shingles(text) for text in part.column(1).to_pylist()]
+                digests = [xxhash.xxh3_128_digest(x.tobytes() + w.tobytes()) for x, w in sets]
+                filled = [s for s in sets if len(s[0])]
+                keys = iter(band_keys(dart_signatures(filled)) if filled else ())
+                bands = [next(keys) if len(x) else [] for x, _ in sets]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], schema=schema)
 
     return docs.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 

@@ -37,7 +37,10 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     stream.add_argument("--preview-rows", type=int, default=3)
 
     backfill = sub.add_parser("backfill", help="reprocess a retained topic in batch")
-    backfill.add_argument("--source", required=True, help="log-record Parquet files of the retained topic")
+    retained = backfill.add_mutually_exclusive_group(required=True)
+    retained.add_argument("--source", help="log-record Parquet files of the retained topic")
+    retained.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    backfill.add_argument("--topic", default=config.INPUT_TOPIC)
     backfill.add_argument("--root", required=True, help="folder of the outputs to write or replace")
     return parser.parse_args(argv)
 
@@ -49,7 +52,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         from ledgerline.plans.backfill import BackfillOutputs, backfill
         from ledgerline.sources.log import read_log
 
-        backfill(spark, read_log(spark, args.source), BackfillOutputs(args.root))
+        kafka = {"kafka.bootstrap.servers": args.bootstrap} if args.bootstrap else None
+        backfill(spark, read_log(spark, args.source, kafka=kafka, topic=args.topic), BackfillOutputs(args.root))
         return
 
     from ledgerline.sources.log import read_log

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # ISO-8601 date-time: date, 'T', time with an optional fraction of up to six digits, and
 # an optional offset ('Z' or +hh:mm / -hh:mm).
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def utf8_text(col: str | Column) -> Column:
@@ -29,14 +30,19 @@ def event_time(text: str | Column) -> Column:
     return F.when(t.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(with_offset))
 
 
-# Bare non-finite number tokens (NaN, Infinity) in value position, which producers emit
-# for non-finite doubles and the payload parser accepts.
-NON_FINITE_TOKEN_PATTERN = r"(?<=[:\[,]\s{0,16})-?(NaN|Infinity)(?=\s*[,}\]])"
+def whole_json(text: Column, element: T.DataType) -> Column:
+    """The value of a text that is one complete JSON text of the type ``element``, else NULL.
+
+    Spark's parser stops after the first value. Here the text is the first of two elements of an
+    array, so anything that follows the value breaks the array or changes its length.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(element), {"allowSingleQuotes": "false"})
+    # Through a lambda, the text is parsed once although the result is used twice.
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
 
 
 def is_json_text(text: str | Column) -> Column:
     """True for complete JSON text of any kind (object, array or literal), false for empty,
     truncated or other text, NULL for NULL input. Non-finite number tokens count as numbers."""
     t = F.col(text) if isinstance(text, str) else text
-    finite = F.regexp_replace(t, NON_FINITE_TOKEN_PATTERN, "0")
-    return F.when(t.isNotNull(), F.try_parse_json(finite).isNotNull())
+    return F.when(t.isNotNull(), whole_json(t, T.StringType()).isNotNull() | (F.trim(t) == "null"))

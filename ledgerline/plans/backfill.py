@@ -2,7 +2,7 @@
 
 A backfill after a fix reads the whole retained topic once as a bounded table and writes
 the same outputs the streaming job writes: the enriched table, the dead letters and the
-window table. Rerunning it replaces the affected partitions instead of appending.
+window table. Rerunning it replaces what the same records gave before instead of appending.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.operators.windows import window_stats
+from ledgerline.operators.windows import assign_window, window_stats
 from ledgerline.plans.pipeline import (
-    CHECKED_SCHEMA,
     ENRICHED_COLUMNS,
     ENRICHED_LOG_SQL,
     ENRICHED_TABLE_SCHEMA,
@@ -42,30 +41,81 @@ class BackfillOutputs:
         self.enriched = f"{self.root}/enriched"
         self.windows = f"{self.root}/aggregations"
         self.dead_letters = f"{self.root}/dead_letters"
-        self.staging = f"{self.root}/_staging/checked"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _replace_partitions(table: DataFrame, path: str, columns: list[str], touched: DataFrame) -> None:
+    """Write ``table`` over the partitions in ``touched``, also over those that it leaves empty."""
+    write_partitioned(table, path, columns)
+    same = [touched[c].eqNullSafe(table[c]) for c in columns]
+    for row in touched.join(table, same, "left_anti").collect():
+        # Spark leaves a partition without new rows as it was, so an empty file takes its place.
+        values = [F.lit(row[c]).cast(table.schema[c].dataType) for c in columns]
+        names = touched.sparkSession.range(1).select(*[F.coalesce(v.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for v in values]).first()
+        folder = "/".join(f"{c}={_escaped(name)}" for c, name in zip(columns, names))
+        table.limit(0).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _escaped(value: str) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in '"#%\'*/:=?\\{[]^' or ord(c) < 32 or ord(c) == 127 else c for c in value)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, outputs: BackfillOutputs, partitions: int = 8) -> None:
-    """Parse and check ``raw`` once, then write all three outputs from that checked table.
+    """Parse and check ``raw`` once and bring all three outputs up to date with it.
 
-    The checked records (raw payload kept for rejects only) are written once as a staging
-    table, which cuts the lineage: the JSON is parsed a single time however many outputs
-    read it.
+    What earlier runs wrote from the same log positions is replaced, whether the record is valid now
+    or not; everything else stays, also in the same partitions. So a day can be backfilled alone and
+    a run can be repeated. Folders that a streaming job writes are refused before anything is
+    written: their readers follow the stream's own list of files and would not see the change.
     """
-    checked_records(raw).write.mode("overwrite").parquet(outputs.staging)
-    staged = spark.read.schema(CHECKED_SCHEMA).parquet(outputs.staging)
-    rows = enriched(staged, carried=True)
-    table_order = [f.name for f in ENRICHED_TABLE_SCHEMA.fields]
+    for path in (outputs.enriched, outputs.windows, outputs.dead_letters):
+        if _exists(spark, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} belongs to a streaming job; backfill into another folder")
+    staging = RunFolders(spark, "backfill-staging")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(staging.output(name))
+        return spark.read.schema(df.schema).parquet(staging.output(name))
+
+    records = staged(checked_records(raw), "checked")
+    seen = records.select("partition", "offset")
+    order = [f.name for f in ENRICHED_TABLE_SCHEMA.fields]
+    rows = enriched(records, carried=True).select(*order)
+    letters = dead_letters(records)
+    days, changed = rows.select(*ENRICHED_PARTITIONS), rows
+    if _exists(spark, outputs.enriched):
+        before = read_back(spark, outputs.enriched, ENRICHED_TABLE_SCHEMA).select(*order)
+        stale = before.join(seen, ["partition", "offset"], "left_semi").select(*order)
+        days, changed = days.union(stale.select(*ENRICHED_PARTITIONS)), staged(rows.unionByName(stale), "changed")
+        days = staged(days.distinct(), "days")
+        here = [before[c].eqNullSafe(days[c]) for c in ENRICHED_PARTITIONS]
+        others = before.join(seen, ["partition", "offset"], "left_anti").select(*order)
+        rows = staged(rows.unionByName(others.join(days, here, "left_semi")), "enriched")
+    if _exists(spark, outputs.dead_letters):
+        old = spark.read.schema(config.LOG_SCHEMA).parquet(outputs.dead_letters).select("key", "value")
+        place = F.from_json(F.col("value").cast("string"), "partition INT, offset BIGINT")
+        old = old.withColumns({"partition": place["partition"], "offset": place["offset"]})
+        kept = old.join(seen, ["partition", "offset"], "left_anti").select(*[F.col(c).cast(letters.schema[c].dataType) for c in ("key", "value")])
+        letters = staged(letters.select("key", "value").unionByName(kept), "dead_letters")
+    # The windows of all changed rows lie in the changed days, whose rows are all at hand.
+    windows = assign_window(changed).select("window_start").distinct()
+    stats = staged(window_stats(rows).join(windows, "window_start", "left_semi"), "windows")
     writes = [
-        lambda: write_partitioned(rows.select(*table_order), outputs.enriched, ENRICHED_PARTITIONS),
-        lambda: write_log(dead_letters(staged), path=outputs.dead_letters, topic=config.DEAD_LETTER_TOPIC,
+        lambda: _replace_partitions(rows, outputs.enriched, ENRICHED_PARTITIONS, days.distinct()),
+        lambda: write_log(letters, path=outputs.dead_letters, topic=config.DEAD_LETTER_TOPIC,
                           partitions=partitions, mode="overwrite"),
-        lambda: write_partitioned(window_stats(rows), outputs.windows, WINDOW_PARTITIONS),
+        lambda: _replace_partitions(stats, outputs.windows, WINDOW_PARTITIONS, windows),
     ]
-    # The three outputs only read the staged table, so their jobs run side by side.
+    # The three outputs only read staged tables, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
+    staging.remove()
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ batch results are the rows the streaming job writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import config
@@ -70,21 +70,28 @@ def window_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_stats(enriched(checked(log_records(spark, data_dir))))
 
 
-def topic_inspect(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
-    """Records in (partition, offset) order with text key and payload and an ``is_json`` flag.
+def inspect_log(raw: DataFrame, n: int | None = None) -> DataFrame:
+    """Records of any log with text key and payload and an ``is_json`` flag.
 
-    No schema is applied. ``n`` keeps the first n records; by default all are shown.
+    No schema is applied to the payload. ``n`` keeps the first n records by partition and offset;
+    by default all are shown, in no set order. ``raw`` comes from ``read_log``, which takes a folder
+    or a Kafka topic and a start position.
     """
-    raw = log_records(spark, data_dir)
     shown = raw.select(
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_ts"),
         utf8_text("key").alias("key_text"),
         utf8_text("value").alias("payload"),
-    ).withColumn("is_json", is_json_text("payload"))
-    ordered = shown.orderBy("partition", "offset")
-    return ordered.limit(n) if n is not None else ordered
+    )
+    if n is not None:
+        shown = shown.orderBy("partition", "offset").limit(n)
+    return shown.withColumn("is_json", is_json_text("payload"))
+
+
+def topic_inspect(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """The records of the transaction topic as ``inspect_log`` shows them."""
+    return inspect_log(log_records(spark, data_dir), n)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +110,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(F.unhex(F.sha2(F.col("payload").cast("binary"), 256))).alias("distinct_payloads"),
             F.min("kafka_ts").alias("first_kafka_ts"),
             F.max("kafka_ts").alias("last_kafka_ts"),
-            F.count_distinct("partition").alias("partitions"),
+            F.size(F.collect_set("partition")).cast("long").alias("partitions"),
         )
         .filter(F.col("copies") >= 2)
     )
@@ -143,9 +150,8 @@ def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(F.length("value") == 0).alias("empty_values"),
     )
-    # The total is a scalar subquery over the per-partition rows; its shuffle is reused.
-    all_records = per_partition.select(F.sum("records")).scalar()
-    return per_partition.withColumn("all_records", all_records).select(
+    # One row per log partition is left, so a window over all of them is small.
+    return per_partition.withColumn("all_records", F.sum("records").over(Window.partitionBy())).select(
         "partition",
         "records",
         "min_offset",

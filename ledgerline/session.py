@@ -43,6 +43,7 @@ class RunFolders:
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         base = (root or shared_dir(spark)).rstrip("/")
         self.root = f"{base}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
+        self.spark = spark
 
     def output(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -52,3 +53,8 @@ class RunFolders:
 
     def input(self, name: str) -> str:
         return f"{self.root}/in/{name}"
+
+    def remove(self) -> None:
+        """Delete this run's folders, whose name no other run has."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -18,6 +18,10 @@ from ledgerline import config
 from ledgerline.session import spark_context
 
 
+#: The file stream skips files that are older than the newest one by more than this; so none are.
+EVERY_FILE = "36500d"
+
+
 def read_log(
     spark: SparkSession,
     path: str | None = None,
@@ -39,10 +43,12 @@ def read_log(
     ``fail_on_data_loss`` is False, and no consumer group id is set, so every query tracks
     its own offsets in its checkpoint.
 
-    ``min_partitions`` (default: the cluster's default parallelism) is the least number of
-    tasks a batch or micro-batch is read with: Kafka splits offset ranges to reach it; a
-    file source that holds fewer files than that spreads their rows round-robin before
-    any parsing, and one with more files is read as it is.
+    ``min_partitions`` is the least number of tasks a batch or micro-batch is read with. Kafka
+    splits offset ranges to reach it. A stream over files spreads every micro-batch over so
+    many tasks if it is given and never otherwise; a batch read (default: the cluster's default
+    parallelism) spreads its rows only where the files give fewer tasks.
+
+    A stream over files reads every file once, however old it is when it arrives.
     """
     target = min_partitions or default_parallelism(spark)
     if kafka is not None:
@@ -59,14 +65,14 @@ def read_log(
     if path is None:
         raise ValueError("either a path or Kafka options are required")
     if streaming:
-        reader = spark.readStream.schema(config.LOG_SCHEMA)
+        reader = spark.readStream.schema(config.LOG_SCHEMA).option("maxFileAge", EVERY_FILE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        folder, name, files = _stream_location(spark, path)
+        folder, name = _stream_location(spark, path)
         if name is not None:
             reader = reader.option("pathGlobFilter", name)
         stream = reader.parquet(folder)
-        return stream.repartition(target) if target and files < target else stream
+        return stream.repartition(min_partitions) if min_partitions else stream
     return spread(spark, spark.read.schema(config.LOG_SCHEMA).parquet(path), target)
 
 
@@ -93,29 +99,17 @@ def default_parallelism(spark: SparkSession) -> int | None:
     return context.defaultParallelism if context is not None else None
 
 
-def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None, int]:
-    """Where a file stream over ``path`` looks, and how many data files are there now.
-
-    A file stream watches a folder: a single file is watched through its folder and a
-    name filter.
-    """
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder that a file stream over ``path`` watches, and a name filter for a single file."""
     context = spark_context(spark)
     if context is None:
-        is_file = path.rstrip("/").endswith(".parquet")
         folder, _, name = path.rstrip("/").rpartition("/")
-        return (folder, name, 1) if is_file else (path, None, 0)
-    jvm = context._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(context._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return hpath.getParent().toString(), hpath.getName(), 1
-    files = 0
-    if fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                files += 1
-    return path, None, files
+        return (folder, name) if name.endswith(".parquet") else (path, None)
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
+    return path, None
 
 
 def kafka_source_options(

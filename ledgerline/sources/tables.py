@@ -95,13 +95,13 @@ def start_console_preview(
     name: str | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Print the first rows of each micro-batch, untruncated, for a person watching."""
+    """Print the first rows of each micro-batch, untruncated, for a person watching.
+
+    Only those rows reach the driver.
+    """
     writer = (
-        df.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(num_rows))
+        df.writeStream.foreachBatch(lambda batch, _: batch.limit(num_rows).show(num_rows, truncate=False))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**dict(trigger or {"processingTime": "10 seconds"}))
     )
     if name:

@@ -22,6 +22,7 @@ runs until stopped, and the job ends when any of its queries ends.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -193,20 +194,41 @@ def start_job(
     return [first, *outputs]
 
 
-def run_until_done(queries: list[StreamingQuery]) -> None:
-    """Wait for bounded queries to finish; raise the first failure."""
+def _failure(queries: list[StreamingQuery]) -> RuntimeError | None:
+    """The first failure among the queries, if any."""
     for q in queries:
-        q.awaitTermination()
+        if not q.isActive and q.exception() is not None:
+            return RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    return None
+
+
+def _stop(queries: list[StreamingQuery]) -> None:
     for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+        if q.isActive:
+            q.stop()
+
+
+def run_until_done(queries: list[StreamingQuery], poll_seconds: float = 0.2) -> None:
+    """Wait for bounded queries to finish; at the first failure stop the rest and raise it."""
+    try:
+        while any(q.isActive for q in queries) and _failure(queries) is None:
+            time.sleep(poll_seconds)
+    finally:
+        _stop(queries)
+    if (failed := _failure(queries)) is not None:
+        raise failed
 
 
-def run_forever(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until any query ends, then stop the others, so the job ends as one."""
+def run_forever(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Block until one of the job's own queries ends, then stop the others and raise its failure.
+
+    Other streams of the session don't matter.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(poll_seconds)
+        failed = _failure(queries)
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        _stop(queries)
+    if failed is not None:
+        raise failed

@@ -32,7 +32,7 @@ from ledgerline.plans.pipeline import (
 )
 from ledgerline.plans.topic import WINDOW_STATS_SQL
 from ledgerline.session import RunFolders
-from ledgerline.sources.log import read_log
+from ledgerline.sources.log import default_parallelism, read_log
 from ledgerline.sources.tables import read_back, start_table_stream, table_path
 from ledgerline.streaming.job import (
     JobPaths,
@@ -73,6 +73,8 @@ PUBLISHED_RECORD_SCHEMA = T.StructType(
 
 def topic_stream(spark: SparkSession, data_dir: str, name: str = "txn_log", **options) -> DataFrame:
     """A retained topic's log-record files read as a stream."""
+    # The given topics are single files, so their rows are spread over the cluster.
+    options = {"min_partitions": default_parallelism(spark)} | options
     return read_log(spark, table_path(data_dir, name), streaming=True, **options)
 
 
@@ -100,7 +102,10 @@ def read_window_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
 
 def read_dead_letters(spark: SparkSession, paths: JobPaths) -> DataFrame:
     """Dead letters written by the job: position, key and reason read from the JSON value."""
-    records = read_back(spark, paths.dead_letters, PUBLISHED_RECORD_SCHEMA)
+    return _rejected(read_back(spark, paths.dead_letters, PUBLISHED_RECORD_SCHEMA))
+
+
+def _rejected(records: DataFrame) -> DataFrame:
     value = F.from_json(
         F.col("value").cast("string"),
         "partition INT, offset BIGINT, dq_reason STRING",
@@ -140,6 +145,9 @@ def stream_dead_letters(
     """Stream invalid records to the dead-letter output; returns position, key and reason."""
     paths = JobPaths.under(root) if root else JobPaths.fresh(spark, "dead-letters")
     run_until_done([start_dead_letters(checked(topic_stream(spark, data_dir)), paths, DRAIN, kafka)])
+    if kafka is not None:
+        published = read_log(spark, kafka=kafka, topic=config.DEAD_LETTER_TOPIC)
+        return _rejected(published)
     return read_dead_letters(spark, paths)
 
 
@@ -360,8 +368,8 @@ def windows_with_late_drops(
     """Window statistics over log-record files read a few files per micro-batch.
 
     Records whose window the watermark has already closed are left out of the statistics;
-    ``dropped_late_records`` is the number the stateful operator dropped over the run, as
-    its progress reports count them.
+    ``dropped_late_records`` is their number: the valid records of all windows that the last
+    watermark closed, less those in the statistics.
     """
     raw = read_log(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
     folders = RunFolders(spark, job)
@@ -369,13 +377,13 @@ def windows_with_late_drops(
     query = start_table_stream(closed_windows(checked(raw)), path=out, checkpoint=folders.checkpoint("windows"),
                                trigger=DRAIN)
     run_until_done([query])
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in query.recentProgress
-        for op in p.get("stateOperators", [])
-    ) if len(query.recentProgress) else 0
     rows = read_back(spark, out, WINDOW_SCHEMA).select(*WINDOW_STATS_COLUMNS)
-    return rows.withColumn("dropped_late_records", F.lit(int(dropped)).cast("long"))
+    progress = query.lastProgress
+    watermark = (progress.get("eventTime") or {}).get("watermark") if progress else None
+    closed = F.col("window_end") <= F.lit(watermark).cast("timestamp")
+    due = window_stats(enriched(checked(read_log(spark, source)))).where(closed).agg(F.sum("tx_count")).first()[0]
+    counted = rows.agg(F.sum("tx_count")).first()[0]
+    return rows.withColumn("dropped_late_records", F.lit((due or 0) - (counted or 0)).cast("long"))
 
 
 def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> DataFrame:
@@ -422,7 +430,10 @@ def stream_enriched_topic(spark: SparkSession, data_dir: str, kafka: Mapping[str
         [start_log_stream(records, checkpoint=folders.checkpoint("topic"), path=None if kafka else out,
                           kafka=kafka, topic=config.ENRICHED_TOPIC, trigger=DRAIN)]
     )
-    published = read_back(spark, out, PUBLISHED_RECORD_SCHEMA)
+    if kafka is not None:
+        published = read_log(spark, kafka=kafka, topic=config.ENRICHED_TOPIC)
+    else:
+        published = read_back(spark, out, PUBLISHED_RECORD_SCHEMA)
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 

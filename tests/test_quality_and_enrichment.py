@@ -31,43 +31,37 @@ def frame(spark, rows):
     return with_event_time(spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], SCHEMA))
 
 
-SIX = [
-    base(transaction_id="t1", amount=150.00, currency="USD", region="US-EAST", timestamp="2024-01-15T10:00:00+00:00"),
-    base(transaction_id="t2", amount=15.99, currency="EUR", region="EU-WEST", timestamp="2024-01-15T10:01:00+00:00"),
-    base(transaction_id="t3", amount=-50.00, currency="USD", region="US-WEST", timestamp="2024-01-15T10:02:00+00:00"),
-    base(transaction_id="t4", amount=999.00, currency="XYZ", region="US-EAST", timestamp="2024-01-15T10:03:00+00:00"),
-    base(transaction_id="t5", amount=5.50, transaction_type="UNKNOWN_TX", region="APAC", is_flagged=True,
-         timestamp="2024-01-15T10:04:00+00:00"),
-    base(transaction_id="t6", amount=15000.00, transaction_type="TRANSFER", is_flagged=True,
-         timestamp="2024-01-15T10:05:00+00:00"),
+LIMITS = [
+    base(transaction_id="least", amount=0.01, currency="JPY", region="LATAM", timestamp="2026-03-07T23:59:59+00:00"),
+    base(transaction_id="most", amount=1_000_000.0, currency="USD", transaction_type="DEPOSIT", timestamp="2026-03-08T01:30:00+03:00"),
+    base(transaction_id="below", amount=0.009, currency="CAD"),
+    base(transaction_id="lower-case", amount=20.0, currency="gbp"),
+    base(transaction_id="no type of ours", amount=20.0, transaction_type="CHARGEBACK"),
+    base(transaction_id="no account", amount=20.0, account_id=None),
 ]
 
 
 @pytest.fixture(scope="module")
-def six(spark):
-    return check(frame(spark, SIX))
-
-
-def test_valid_records_pass(six):
-    valid = {r.transaction_id for r in six.filter("dq_status = 'VALID'").collect()}
-    assert valid == {"t1", "t2", "t6"}
-
-
-def test_reasons_of_invalid_records(six):
-    reasons = {r.transaction_id: r.dq_reason for r in six.filter("dq_status = 'INVALID'").collect()}
-    assert reasons == {
-        "t3": "AMOUNT_OUT_OF_RANGE",
-        "t4": "INVALID_CURRENCY",
-        "t5": "INVALID_TRANSACTION_TYPE",
+def limits(spark):
+    return check(frame(spark, LIMITS))
+
+
+def test_each_rule_at_its_limit(limits):
+    assert {r.transaction_id: r.dq_reason for r in limits.collect()} == {
+        "least": None,
+        "most": None,
+        "below": "AMOUNT_OUT_OF_RANGE",
+        "lower-case": "INVALID_CURRENCY",
+        "no type of ours": "INVALID_TRANSACTION_TYPE",
+        "no account": "MISSING_REQUIRED_FIELD",
     }
 
 
-def test_enrichment_of_valid_records(six):
-    rows = {r.transaction_id: r for r in enrich(six.filter("dq_status = 'VALID'")).collect()}
-    assert rows["t1"].risk_score == 0.1 and rows["t1"].amount_usd == 150.0
-    assert math.isclose(rows["t2"].amount_usd, 15.99 * 1.08, rel_tol=1e-12)
-    assert rows["t6"].risk_score == 0.9
-    assert rows["t1"].processing_date == dt.date(2024, 1, 15) and rows["t1"].processing_hour == 10
+def test_accepted_limits_are_enriched(limits):
+    rows = {r.transaction_id: r for r in enrich(limits.filter("dq_status = 'VALID'")).collect()}
+    assert rows["most"].amount_usd == 1_000_000.0 and rows["most"].risk_score > rows["least"].risk_score
+    assert math.isclose(rows["least"].amount_usd, 0.01 * config.USD_RATES["JPY"], rel_tol=1e-12)
+    assert (rows["most"].processing_date, rows["most"].processing_hour) == (dt.date(2026, 3, 7), 22)
 
 
 @pytest.mark.parametrize(

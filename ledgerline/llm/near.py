@@ -212,10 +212,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     others = placed.groupBy("band").agg(other, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     again = placed.join(others, "band").where(F.col("root") != F.col("other.root"))
     again = again.select(F.col("id").alias("a"), F.col("other.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    roots = components(links.unionByName(similar_pairs(again, docs, threshold)))
+    # The new links join whole classes, so only the roots of those are followed further.
+    late = similar_pairs(again, docs, threshold)
+    for end in ("a", "b"):
+        known = roots.select(F.col("id").alias(end), "root")
+        late = late.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    tops = components(late).select(F.col("id").alias("root"), F.col("root").alias("top"))
 
     found = signed.select("doc_id", "digest").join(sets.select("digest", "id"), "digest").join(roots, "id", "left")
-    class_id = F.coalesce("root", "id")
+    found = found.withColumn("root", F.coalesce("root", "id")).join(tops, "root", "left")
+    class_id = F.coalesce("top", "root")
     return found.select("doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept"))
 
 

@@ -37,12 +37,13 @@ def reply_paths(nodes: DataFrame) -> DataFrame:
     largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     step = 1
     while step < largest:
-        here = F.struct("id", "height")
-        above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("height") + step).alias("height")))
-        reached = paths.join(jumps, ["tree", "id"], "left").select("tree", "leaf", F.explode(F.array_compact(F.array(here, above))).alias("at"))
-        paths = reached.select("tree", "leaf", "at.id", "at.height").checkpoint()
+        # Every message of a way is found once, so ways that have reached their root cost nothing more.
+        above = paths.join(jumps, ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), (F.col("height") + step).alias("height")).checkpoint()
         further = jumps.select("tree", F.col("id").alias("up"), F.col("up").alias("top"))
         jumps = jumps.join(further, ["tree", "up"]).select("tree", "id", F.col("top").alias("up")).checkpoint()
+        if above.isEmpty():
+            break
+        paths = paths.unionByName(above)
         step *= 2
     return paths.join(jumps.select("tree", F.col("id").alias("leaf")), ["tree", "leaf"], "left_anti")
 

@@ -187,6 +187,24 @@ def test_conversations_read_back(spark):
     assert [best[0].text[s.start : s.end].count("im_start") for s in best[0].loss] == [1]
 
 
+def test_reply_paths_match_a_walk_to_the_root(spark):
+    rng = random.Random(9)
+    parents = {("long", i): i - 1 if i else None for i in range(37)}
+    parents |= {("bushy", i): rng.randrange(i) if i else None for i in range(50)}
+    parents |= {("ring", 1): 3, ("ring", 2): 1, ("ring", 3): 2, ("ring", 4): 3, ("orphan", 5): 99, ("alone", 0): None}
+    want = set()
+    for tree, leaf in parents.keys() - {(tree, parent) for (tree, _), parent in parents.items()}:
+        way, at = [], leaf
+        while (tree, at) in parents and at not in way:
+            way.append(at)
+            at = parents[tree, at]
+        if at not in way:
+            want |= {(tree, leaf, node, height) for height, node in enumerate(way)}
+    nodes = spark.createDataFrame([(*key, parent) for key, parent in parents.items()], "tree string, id int, parent int")
+    found = chat.reply_paths(nodes).select("tree", "leaf", "id", "height").collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_license_notices_with_changed_words():
     index = licenses.NoticeIndex(licenses.NOTICES)
     notice = licenses.NOTICES["MIT permission"].replace("hereby ", "").replace("copy", "small copy")

@@ -319,25 +319,20 @@ def stream_dead_letter_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_monitor(spark: SparkSession, source: str, **read_options) -> DataFrame:
     """Running dead-letter counts over the log-record files at ``source``.
 
-    Streaming aggregations cannot count distinct values directly, so a second query keeps
-    the distinct (reason, account) pairs with streaming deduplication and counts them; the
-    latest results of both are joined on the reason.
+    Streaming aggregations cannot count distinct values directly, so one query counts the
+    records of every reason and account, writing only the counts that changed, and the latest
+    ones are summed per reason when read. The state grows with the number of accounts that were
+    ever rejected; an exact distinct count needs that.
     """
     decoded = decode_dead_letters(read_log(spark, source, streaming=True, **read_options))
-    records = decoded.groupBy("dq_reason").agg(F.count(F.lit(1)).alias("records"))
-    accounts = (
-        decoded.filter(F.col("account_id").isNotNull())
-        .dropDuplicates(["dq_reason", "account_id"])
-        .groupBy("dq_reason")
-        .agg(F.count(F.lit(1)).alias("accounts"))
-    )
-    reason = T.StructField("dq_reason", T.StringType())
-    r = _complete_counts(spark, records, "dead-letter-records",
-                         T.StructType([reason, T.StructField("records", T.LongType())]))
-    a = _complete_counts(spark, accounts, "dead-letter-accounts",
-                         T.StructType([reason, T.StructField("accounts", T.LongType())]))
-    joined = r.join(a, r["dq_reason"].eqNullSafe(a["dq_reason"]), "left")
-    return joined.select(r["dq_reason"], "records", F.coalesce(a["accounts"], F.lit(0)).alias("accounts"))
+    keys = ["dq_reason", "account_id"]
+    counts = decoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
+    folders = RunFolders(spark, "dead-letter-monitor")
+    out = folders.output("counts")
+    run_until_done([_start_batches(counts, out, folders.checkpoint("counts"), "update")])
+    schema = T.StructType([*[T.StructField(k, T.StringType()) for k in keys], T.StructField("records", T.LongType())])
+    latest = latest_per_key(_read_batches(spark, out, schema), keys, ["records"])
+    return latest.groupBy("dq_reason").agg(F.sum("records").alias("records"), F.count("account_id").alias("accounts"))
 
 
 # --- replay, restart, late data ---------------------------------------------------------
@@ -395,9 +390,10 @@ def console_preview(spark: SparkSession, data_dir: str, num_rows: int = 3) -> Da
     out = folders.output("preview")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(num_rows)
-        head.show(num_rows, truncate=False)
-        head.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # Printed from the table, for a second run of the limit might pick other rows.
+        kept = f"{out}/batch_id={batch_id}"
+        batch.limit(num_rows).write.mode("overwrite").parquet(kept)
+        batch.sparkSession.read.schema(batch.schema).parquet(kept).show(num_rows, truncate=False)
 
     q = (
         enriched_stream(checked(topic_stream(spark, data_dir)))

@@ -54,6 +54,7 @@ BATCH = {
 STREAMING = {
     "stream_transactions_job": (streaming.stream_transactions_job, streaming.STREAM_TRANSACTIONS_JOB_SQL),
     "stream_window_table": (streaming.stream_window_table, streaming.STREAM_WINDOW_TABLE_SQL),
+    "stream_window_append": (streaming.stream_window_append, streaming.STREAM_WINDOW_APPEND_SQL),
     "stream_dead_letters": (streaming.stream_dead_letters, streaming.STREAM_DEAD_LETTERS_SQL),
     "stream_window_update": (streaming.stream_window_update, streaming.STREAM_WINDOW_UPDATE_SQL),
     "stream_hourly_rollup": (streaming.stream_hourly_rollup, streaming.STREAM_HOURLY_ROLLUP_SQL),

@@ -4,7 +4,7 @@ The model is additive in log-odds, in the manner of naive Bayes: every feature v
 a weight, the smoothed log-odds of a flag among training rows with that value minus the
 overall log-odds. A row's score is the overall log-odds plus the weights of its values,
 passed through the logistic function. Training is one grouping per feature; scoring is
-one join per feature. A feature's weight table is broadcast only when its row count is
+one join per feature. A feature's weight table is broadcast only when its size in bytes is
 below a limit, otherwise the join shuffles.
 """
 
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 # Prior strength: a value seen in n training rows is shrunk toward the overall rate as
 # if it had this many extra rows at that rate.
 SMOOTHING = 50.0
-# Largest weight table that is broadcast to every task: about 10 MB of value text and weights,
-# in line with Spark's default broadcast threshold.
-BROADCAST_ROWS = 200_000
+# Largest weight table that is broadcast to every task, in bytes: Spark's default broadcast threshold.
+BROADCAST_BYTES = 10 * 1024 * 1024
+# What a row takes beside its value's text: the weight, the text's length and place, the null bits.
+ROW_BYTES = 32
 NULL_VALUE = "<null>"
 
 
@@ -72,15 +73,16 @@ def train(labelled: DataFrame, label: str = "is_flagged", features: Mapping[str,
     smoothed = (F.col("k") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
     prior_logit = math.log(prior / (1.0 - prior))
     weights = stats.select("feature", "value", (_logit(smoothed) - F.lit(prior_logit)).alias("w"))
-    sizes = {r["feature"]: r["count"] for r in stats.groupBy("feature").count().collect()}
+    size = F.sum(F.octet_length("value") + ROW_BYTES)
+    sizes = {r["feature"]: r["size"] for r in stats.groupBy("feature").agg(size.alias("size")).collect()}
     return {"features": features, "weights": weights, "prior_logit": prior_logit, "sizes": sizes}
 
 
 def score(rows: DataFrame, model: dict, out_col: str = "flag_probability") -> DataFrame:
     """Add the flag probability in [0, 1]; values unseen in training add nothing.
 
-    One left join per feature; a feature's weights are broadcast when its value count is
-    at most ``BROADCAST_ROWS``, otherwise the join shuffles on the value.
+    One left join per feature; a feature's weights are broadcast when they take
+    at most ``BROADCAST_BYTES``, otherwise the join shuffles on the value.
     """
     features = model["features"]
     scored = _with_features(rows, features)
@@ -90,7 +92,7 @@ def score(rows: DataFrame, model: dict, out_col: str = "flag_probability") -> Da
             .filter(F.col("feature") == F.lit(name))
             .select(F.col("value").alias(f"v_{name}"), F.col("w").alias(f"w_{name}"))
         )
-        if model["sizes"].get(name, 0) <= BROADCAST_ROWS:
+        if model["sizes"].get(name, 0) <= BROADCAST_BYTES:
             side = F.broadcast(side)
         scored = scored.join(side, scored[f"f_{name}"] == side[f"v_{name}"], "left").drop(f"v_{name}")
     total = F.lit(model["prior_logit"])

@@ -41,7 +41,7 @@ def test_flag_model_scores_the_same_without_broadcast(spark, sf0001, monkeypatch
     model = flag_model.train(rows.filter(F.col("processing_date") < cut))
     scored = rows.filter(F.col("processing_date") >= cut)
     small = {(r.partition, r.offset): r.flag_probability for r in flag_model.score(scored, model).collect()}
-    monkeypatch.setattr(flag_model, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(flag_model, "BROADCAST_BYTES", -1)
     # Beyond the limit the weights are joined with a shuffle instead of a broadcast.
     large = {(r.partition, r.offset): r.flag_probability for r in flag_model.score(scored, model).collect()}
     assert small.keys() == large.keys() and small

@@ -7,19 +7,26 @@ batch results are the rows the streaming job writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import config
-from ledgerline.functions.enrichment import to_usd
-from ledgerline.functions.parsing import is_json_text, utf8_text
-from ledgerline.functions.quality import transaction_rules
+from ledgerline.functions.enrichment import risk_tier, to_usd
+from ledgerline.functions.parsing import is_json_text, utf8_text, whole_json
+from ledgerline.functions.quality import reason_column, transaction_rules
 from ledgerline.operators.codec import decode_envelope, parse_payload, with_event_time
 from ledgerline.operators.gaps import offset_gaps as find_offset_gaps
 from ledgerline.operators.quality import FLAG_COLUMNS, rule_flags
 from ledgerline.operators.windows import assign_window, window_stats
 from ledgerline.plans.pipeline import EVENT_TS_SQL, LOG_CTES, LOG_PARSED_CTES, checked, enriched, log_records
+from ledgerline.sources.log import read_log
+from ledgerline.sources.tables import table_path
 
+#: Tables that hold the retained records of each topic.
+RETAINED = {config.INPUT_TOPIC: "txn_log", config.DEAD_LETTER_TOPIC: "dlq_log"}
 PARSED_COLUMNS = ["partition", "offset", "kafka_key", "kafka_ts", *config.TRANSACTION_COLUMNS]
 
 
@@ -94,6 +101,99 @@ def topic_inspect(spark: SparkSession, data_dir: str, n: int | None = None) -> D
     return inspect_log(log_records(spark, data_dir), n)
 
 
+def inspect_any_topic(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = config.DEAD_LETTER_TOPIC,
+    start: str = "earliest",
+    n: int = 0,
+    kafka: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The records of a topic, chosen by name and start position, as ``inspect_log`` shows them.
+
+    With Kafka options the live topic is read, else its retained table. ``latest`` shows only what
+    arrives from now on: a live topic then gives a stream, which takes no ``n``, and a retained table,
+    to which nothing is added, no row. ``n`` above 0 keeps the first n records.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start is 'earliest' or 'latest', not {start!r}")
+    latest = start == "latest"
+    if kafka is not None:
+        if latest and n > 0:
+            raise ValueError("a stream of the latest records takes no n")
+        return inspect_log(read_log(spark, streaming=latest, kafka=kafka, topic=topic, starting_offsets=start), n or None)
+    if topic not in RETAINED:
+        raise ValueError(f"no retained table for topic {topic!r}; known are {sorted(RETAINED)}")
+    raw = read_log(spark, table_path(data_dir, RETAINED[topic]))
+    return inspect_log(raw.limit(0) if latest else raw, n or None)
+
+
+def _sent_types(payload: Column) -> Column:
+    """Map from each name of a JSON object to the JSON type of its value; NULL for other payloads."""
+
+    def of_variant(_: Column, value: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        found = F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        return found.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+
+    def of_text(_: Column, value: Column) -> Column:
+        found = F.when(value.isNull(), "null").when(value.startswith("{"), "object").when(value.startswith("["), "array")
+        return found.when(value.isin("true", "false"), "boolean").when(value.rlike(r"^-?[0-9][0-9.eE+-]*\z"), "number").otherwise("string")
+
+    typed = whole_json(payload, T.MapType(T.StringType(), T.VariantType()))
+    # A variant can't hold an inner object that repeats a name; the look of the values decides there.
+    text = whole_json(payload, T.MapType(T.StringType(), T.StringType()))
+    return F.coalesce(F.transform_values(typed, of_variant), F.transform_values(text, of_text))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that producers send per schema version, and whether each is expected.
+
+    A field of the schema that an object lacks has the type ``absent``. Only payloads that are a JSON
+    object count; of a repeated name the last value does.
+    """
+    parsed = parse_payload(decode_envelope(log_records(spark, data_dir)))
+    version = F.col("metadata").getItem("schema_version").alias("schema_version")
+    packed = F.struct(version, _sent_types(F.col("payload")).alias("sent"))
+    objects = parsed.select(F.inline(F.array(packed))).filter(F.col("sent").isNotNull())
+
+    names = F.map_keys("sent")
+    known = F.array(*[F.lit(name) for name in config.PAYLOAD_SCHEMA.fieldNames()])
+    # The parser keeps repeated names; the last one has the place that a search from the end finds.
+    last = F.filter(F.map_entries("sent"), lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
+    absent = F.transform(F.array_except(known, names), lambda name: F.struct(name.alias("key"), F.lit("absent").alias("value")))
+    fields = objects.select("schema_version", F.inline(F.concat(last, absent)).alias("field", "json_type"))
+    counts = fields.groupBy("schema_version", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    types = {T.StringType(): "string", T.DoubleType(): "number", T.BooleanType(): "boolean"}
+    expected = F.col("field").isin("merchant", "region", "is_flagged", "metadata") & F.col("json_type").isin("null", "absent")
+    for f in config.PAYLOAD_SCHEMA.fields:
+        expected = expected | ((F.col("field") == f.name) & (F.col("json_type") == types.get(f.dataType, "object")))
+    return counts.withColumn("expected", expected)
+
+
+def usd_threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose outcome would change if amount limits and risk tiers applied to US dollars.
+
+    One row per currency, old and new outcome, with the number of records and their volume.
+    """
+    rows = checked(log_records(spark, data_dir)).withColumn("amount_usd", to_usd())
+    rows = rows.withColumn("new_reason", reason_column(transaction_rules(amount_col="amount_usd")))
+    outcomes = rows.select(
+        "currency",
+        F.col("dq_reason").alias("old_reason"),
+        F.when(F.col("dq_reason").isNull(), risk_tier()).alias("old_risk"),
+        "new_reason",
+        F.when(F.col("new_reason").isNull(), risk_tier(amount_col="amount_usd")).alias("new_risk"),
+        "amount_usd",
+    )
+    same = F.col("old_reason").eqNullSafe(F.col("new_reason")) & F.col("old_risk").eqNullSafe(F.col("new_risk"))
+    return (
+        outcomes.filter(~same)
+        .groupBy("currency", "old_reason", "old_risk", "new_reason", "new_risk")
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("amount_usd").alias("volume_usd"))
+    )
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids carried by two or more records, as producer retries cause.
 
@@ -396,3 +496,30 @@ acc AS (SELECT account_id, count(*) AS n FROM checked WHERE account_id IS NOT NU
 SELECT c.account_id, c.dq_reason, count(*) AS rejects, count(*) / any_value(acc.n) AS share
 FROM checked c JOIN acc USING (account_id)
 WHERE c.dq_reason IS NOT NULL GROUP BY c.account_id, c.dq_reason"""
+
+INSPECT_ANY_TOPIC_SQL = TOPIC_INSPECT_SQL.replace("txn_log", "dlq_log")
+
+_USD = """CASE currency WHEN 'EUR' THEN amount * 1.08::DOUBLE WHEN 'GBP' THEN amount * 1.27::DOUBLE
+  WHEN 'JPY' THEN amount * 0.0067::DOUBLE WHEN 'CAD' THEN amount * 0.74::DOUBLE
+  WHEN 'AUD' THEN amount * 0.65::DOUBLE ELSE amount END"""
+_RISK = """CASE WHEN coalesce(is_flagged, false) THEN 0.9::DOUBLE WHEN {0} > 10000 THEN 0.7::DOUBLE
+  WHEN {0} > 1000 THEN 0.4::DOUBLE ELSE 0.1::DOUBLE END"""
+
+USD_THRESHOLD_IMPACT_SQL = f"""WITH {LOG_CTES},
+usd AS (SELECT *, {_USD} AS usd FROM checked),
+fits AS (SELECT *, coalesce(NOT isnan(usd) AND usd BETWEEN 0.01 AND 1000000, false) AS usd_ok FROM usd),
+judged AS (
+  SELECT *, CASE WHEN usd IS NOT NULL AND NOT usd_ok THEN 'AMOUNT_OUT_OF_RANGE'
+                 WHEN currency IS NOT NULL AND NOT currency_ok THEN 'INVALID_CURRENCY'
+                 WHEN transaction_type IS NOT NULL AND NOT type_ok THEN 'INVALID_TRANSACTION_TYPE'
+                 WHEN NOT (ids_ok AND usd_ok AND currency_ok AND type_ok AND time_ok) THEN 'MISSING_REQUIRED_FIELD'
+            END AS new_reason
+  FROM fits
+), outcomes AS (
+  SELECT currency, dq_reason AS old_reason, CASE WHEN dq_reason IS NULL THEN {_RISK.format('amount')} END AS old_risk,
+         new_reason, CASE WHEN new_reason IS NULL THEN {_RISK.format('usd')} END AS new_risk, usd
+  FROM judged
+)
+SELECT currency, old_reason, old_risk, new_reason, new_risk, count(*) AS records, sum(usd) AS volume_usd
+FROM outcomes WHERE old_reason IS DISTINCT FROM new_reason OR old_risk IS DISTINCT FROM new_risk
+GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.operators.codec import decode_envelope, parse_payload
 from ledgerline.plans.backfill import BackfillOutputs, backfill, read_enriched
-from ledgerline.plans.topic import inspect_log
+from ledgerline.plans.topic import inspect_log, payload_schema_drift
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import start_console_preview
 from ledgerline.streaming.job import run_forever, run_until_done
@@ -126,3 +126,23 @@ def test_preview_prints_only_the_first_rows(spark, tmp_path, capsys):
     rows = read_log(spark, f"{tmp_path}/in", streaming=True).select("offset", F.lit("shown").alias("note"))
     run_until_done([start_console_preview(rows, checkpoint=f"{tmp_path}/c", num_rows=2, trigger={"availableNow": True})])
     assert capsys.readouterr().out.count("shown") == 2
+
+
+def test_fields_and_types_that_producers_send(spark, tmp_path):
+    payloads = [
+        '{"transaction_id": "a", "amount": NaN, "Amount": 1, "metadata": {"schema_version": "2"}}',
+        '{"transaction_id": 5, "transaction_id": "b", "amount": 3.5, "merchant": null, "metadata": {"schema_version": "2"}}',
+        '{"region": [1], "extra": {"x": 1, "x": 2}, "is_flagged": true}', "{}", "[1]", "not json", None,
+    ]  # made up for the test
+    at = dt.datetime(2026, 3, 2)
+    rows = [(None, p and p.encode(), config.INPUT_TOPIC, 0, i, at, 0) for i, p in enumerate(payloads)]
+    log(spark, *rows).write.parquet(f"{tmp_path}/txn_log.parquet")
+    found = {(r.schema_version, r.field, r.json_type): (r.records, r.expected) for r in payload_schema_drift(spark, str(tmp_path)).collect()}
+    assert found["2", "transaction_id", "string"] == (2, True) and ("2", "transaction_id", "number") not in found
+    assert found["2", "amount", "number"] == (2, True) and found["2", "Amount", "number"] == (1, False)
+    assert found["2", "merchant", "null"] == (1, True) and found["2", "merchant", "absent"] == (1, True)
+    assert found[None, "region", "array"] == (1, False) and found[None, "extra", "object"] == (1, False)
+    assert found[None, "transaction_id", "absent"] == (2, False) and found[None, "is_flagged", "boolean"] == (1, True)
+    for version in ("2", None):
+        for field in config.PAYLOAD_SCHEMA.fieldNames():
+            assert sum(n for (v, f, _), (n, _) in found.items() if (v, f) == (version, field)) == 2

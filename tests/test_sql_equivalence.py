@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import backfill, dead_letters, landed, reports, topic
+from ledgerline.plans import backfill, dead_letters, history, landed, reports, topic
 from ledgerline.streaming import queries as streaming
 from support import compare, duck
 
@@ -47,6 +47,10 @@ BATCH = {
     "type_mix_by_region": (reports.type_mix_by_region, reports.TYPE_MIX_BY_REGION_SQL),
     "refund_ratio_by_merchant": (reports.refund_ratio_by_merchant, reports.REFUND_RATIO_BY_MERCHANT_SQL),
     "account_velocity_alerts": (reports.account_velocity_alerts, reports.ACCOUNT_VELOCITY_ALERTS_SQL),
+    "trace_refunds": (history.trace_refunds, history.TRACE_REFUNDS_SQL),
+    "restate_fx_rates": (history.restate_fx_rates, history.RESTATE_FX_RATES_SQL),
+    "usd_threshold_impact": (topic.usd_threshold_impact, topic.USD_THRESHOLD_IMPACT_SQL),
+    "inspect_any_topic": (topic.inspect_any_topic, topic.INSPECT_ANY_TOPIC_SQL),
     "backfill_from_topic": (backfill.backfill_from_topic, backfill.BACKFILL_FROM_TOPIC_SQL),
     "read_enriched_partition": (backfill.read_enriched_partition, backfill.READ_ENRICHED_PARTITION_SQL),
 }
@@ -85,7 +89,8 @@ def test_stream_query_matches_sql(spark, sf0001, name):
 ODD = ["parse_payload", "dq_rule_flags", "quality_report", "window_stats", "dq_invalid", "dq_valid",
        "dead_letter_summary", "distinct_transactions", "duplicate_deliveries", "offset_gap_check",
        "rejects_by_account", "top_accounts_by_count", "partition_summary", "metadata_source_counts",
-       "top_merchants_by_volume", "refund_ratio_by_merchant", "daily_region_volume", "dead_letter_revalidate"]
+       "top_merchants_by_volume", "refund_ratio_by_merchant", "daily_region_volume", "dead_letter_revalidate",
+       "trace_refunds", "restate_fx_rates", "usd_threshold_impact", "inspect_any_topic"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import shared_dir
@@ -182,6 +182,74 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _tokens(text: str | None) -> np.ndarray:
+    """One number for each occurrence of each shingle, so that weighted similarity becomes that of plain sets."""
+    elements, counts = shingles(text)
+    counts = counts.astype(int)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return _mix(np.repeat(elements, counts) + nth.astype(np.uint64) * _ODD)
+
+
+def common_tokens(texts: DataFrame, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent tokens of ``texts`` (doc_id, text), ascending, and about how often they occur."""
+    schema = pa.schema([("token", pa.int64()), ("n", pa.int64())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def repeated() -> pa.RecordBatch:
+            tokens, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], schema=schema)
+
+        for batch in batches:
+            for text in batch.column(1):
+                held.append(_tokens(text.as_py()))
+                size += len(held[-1])
+                if size > 2_000_000:
+                    yield repeated()
+                    held, size = [], 0
+        if held:
+            yield repeated()
+
+    counts = texts.select("doc_id", "text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    found = counts.orderBy(F.desc("n"), "token").limit(most).toPandas()
+    tokens, n = found["token"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    order = np.argsort(tokens)
+    return tokens[order], n[order]
+
+
+def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Every pair (a, b) of ``texts`` (doc_id, text, root) with different roots that can be similar enough.
+
+    Two sets that overlap in k tokens or more share one among the first of each, all but k - 1, in any
+    common order. Rare tokens come first here, so a passage that many documents share makes no pair
+    unless it is long enough to make them similar.
+    """
+    common, often = common_tokens(texts)
+    schema = pa.schema([("token", pa.int64()), ("id", pa.int64()), ("root", pa.int64()), ("place", pa.int32()), ("size", pa.int32())])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, root in zip(*(column.to_pylist() for column in batch.columns)):
+                tokens = _tokens(text)
+                n = np.zeros(len(tokens), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+                    n = np.where(common[at] == tokens, often[at], 0)
+                size = len(tokens)
+                tokens = tokens[np.lexsort((tokens, n))][: size - int(np.ceil(threshold * size - 1e-6)) + 1]
+                k = len(tokens)
+                columns = [tokens.view(np.int64), np.full(k, doc_id), np.full(k, root), np.arange(k, dtype=np.int32), np.full(k, size, np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+
+    rows = texts.select("doc_id", "text", "root").mapInArrow(first, "token long, id long, root long, place int, size int").checkpoint()
+    a, b = rows.alias("a"), rows.alias("b")
+    overlap = F.ceil((F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6)
+    fits = (F.col("a.place") + overlap <= F.col("a.size")) & (F.col("b.place") + overlap <= F.col("b.size"))
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.root") != F.col("b.root")) & fits)
+    return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """doc_id, class_id and kept for every row: classes of documents linked by near-equal texts.
 
@@ -191,8 +259,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Equal shingle sets are represented once. In every band the members are compared with the one
     that has most company over all bands, which is the likely origin of a group of edited copies, and
-    then again, where they are still apart, with another member; so a group of n needs about n
-    comparisons and never n * n.
+    then again, where they are still apart, with another member. That joins most groups of n with about
+    n comparisons. Documents whose bands then still hold several classes are searched for every pair
+    that can be similar enough, and those pairs are compared until they are linked or none is left.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -207,17 +276,35 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     links = similar_pairs(pairs, docs, threshold).checkpoint()
     roots = components(links)
 
-    placed = crowd.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    # A band of two is settled by its one comparison.
+    placed = crowd.where("n > 2").join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     other = F.min(F.struct(F.xxhash64("id", "band").alias("order"), "id", "root")).alias("other")
     others = placed.groupBy("band").agg(other, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    again = placed.join(others, "band").where(F.col("root") != F.col("other.root"))
-    again = again.select(F.col("id").alias("a"), F.col("other.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    # The new links join whole classes, so only the roots of those are followed further.
-    late = similar_pairs(again, docs, threshold)
-    for end in ("a", "b"):
-        known = roots.select(F.col("id").alias(end), "root")
-        late = late.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    apart = placed.join(others, "band").select("id", "root", "other").checkpoint()
+    crowded = apart.select(F.col("id").alias("doc_id"), "root").distinct()
+    texts = docs.dropDuplicates(["doc_id"]).join(crowded, "doc_id").checkpoint()
+
+    def between(links: DataFrame) -> DataFrame:
+        """The new links join whole classes, so only the roots of those are followed further."""
+        for end in ("a", "b"):
+            known = crowded.select(F.col("doc_id").alias(end), "root")
+            links = links.join(known, end).withColumn(end, F.col("root")).drop("root")
+        return links.select("a", "b").distinct()
+
+    again = apart.where(F.col("root") != F.col("other.root")).select(F.col("id").alias("a"), F.col("other.id").alias("b"))
+    late = between(similar_pairs(again.distinct().join(pairs, ["a", "b"], "left_anti"), texts, threshold)).checkpoint()
     tops = components(late).select(F.col("id").alias("root"), F.col("root").alias("top"))
+    joined = texts.join(tops, "root", "left").select("doc_id", "text", F.coalesce("top", "root").alias("root"))
+    left, most = possible_pairs(joined, threshold).checkpoint(), 4
+    while not left.isEmpty():
+        # Few comparisons for each document at first: their links settle most of the other pairs.
+        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b"))).checkpoint()
+        late = late.unionByName(between(similar_pairs(ranked.where(F.col("rank") <= most).select("a", "b"), texts, threshold))).checkpoint()
+        tops = components(late).select(F.col("id").alias("root"), F.col("root").alias("top"))
+        now = crowded.join(tops, "root", "left").select("doc_id", F.coalesce("top", "root").alias("top"))
+        left = ranked.where(F.col("rank") > most).join(now.select(F.col("doc_id").alias("a"), F.col("top").alias("top_a")), "a")
+        left = left.join(now.select(F.col("doc_id").alias("b"), F.col("top").alias("top_b")), "b").where("top_a <> top_b").select("a", "b").checkpoint()
+        most *= 8
 
     found = signed.select("doc_id", "digest").join(sets.select("digest", "id"), "digest").join(roots, "id", "left")
     found = found.withColumn("root", F.coalesce("root", "id")).join(tops, "root", "left")

@@ -65,6 +65,19 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    rng = random.Random(10)
+    template = words(rng, 170)
+    texts = []
+    for _ in range(150):  # an edited copy is 0.83 similar to its page, any other page 0.79
+        own = words(rng, 22).split()
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join(own[:-18])} {words(rng, 18)}"]
+    sets = [near.shingles(t) for t in texts]
+    assert near.similarity(sets[0], sets[1]) >= 0.8 > near.similarity(sets[0], sets[2])
+    found = {r.doc_id: r.class_id for r in near.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     near.shared_dir(spark)

@@ -88,22 +88,26 @@ def _terms(text: Column) -> Column:
 def disclosing_terms(marked: DataFrame, support: int = 3, generalise: float = 0.6, remove: float = 0.9) -> DataFrame:
     """For every document with personal data, the words that give it away: id and terms.
 
-    ``marked`` has id, text and base spans. A word counts with a value once for each distinct context,
-    so copies of a passage prove nothing, and needs ``support`` contexts. Its disclosure is the
-    pointwise mutual information of word and value as a share of the value's own information; the two
-    thresholds decide between a general word in its place and none.
+    ``marked`` has id, text and base spans. A word needs ``support`` distinct contexts with a value, so
+    copies of a passage prove nothing. Its disclosure is the pointwise mutual information of word and
+    value as a share of the value's own information, all counted in distinct texts; the two thresholds
+    decide between a general word in its place and none.
     """
-    mentions = marked.where(F.size("base") > 0).select("id", "text", F.explode("base").alias("span"))
+    marked = marked.withColumn("content", F.xxhash64("text"))
+    mentions = marked.where(F.size("base") > 0).select("id", "content", "text", F.explode("base").alias("span"))
     before = F.substring("text", F.greatest(F.lit(1), F.col("span.start") - CONTEXT + 1), F.least(F.lit(CONTEXT), F.col("span.start")))
     after = F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))
     near = F.concat(F.regexp_replace(before, r"^\p{L}+", ""), F.lit(" "), F.regexp_replace(after, r"\p{L}+$", ""))
-    mentions = mentions.select("id", F.col("span.value").alias("value"), F.regexp_replace(near, PATTERNS["email"], " ").alias("near"))
-    contexts = mentions.select("value", "near").distinct()
-    values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= support)
-    together = contexts.select("value", F.explode(_terms(F.col("near"))).alias("term"))
-    together = together.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
-    corpus = marked.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    size = float(max(1, marked.count()))
+    near = F.regexp_replace(near, PATTERNS["email"], " ")
+    mentions = mentions.select("id", "content", F.col("span.value").alias("value"), near.alias("near"))
+    contexts = mentions.select("value", "near", "content").distinct()
+    proof = F.countDistinct("near").alias("contexts")
+    values = contexts.groupBy("value").agg(proof, F.countDistinct("content").alias("n_value")).where(F.col("contexts") >= support).drop("contexts")
+    together = contexts.select("value", "near", "content", F.explode(_terms(F.col("near"))).alias("term"))
+    together = together.groupBy("value", "term").agg(proof, F.countDistinct("content").alias("n_both")).where(F.col("contexts") >= support).drop("contexts")
+    texts = marked.select("content", "text").dropDuplicates(["content"])
+    corpus = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    size = float(max(1, marked.select("content").distinct().count()))
     pairs = together.join(values, "value").join(corpus, "term")
     shared = F.log(F.col("n_both") * size / (F.col("n_term") * F.col("n_value")))
     own = F.log(F.lit(size) / F.col("n_value"))

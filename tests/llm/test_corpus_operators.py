@@ -185,6 +185,16 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert [found[i] for i in range(60)] == texts[:60] and [found[60 + i] for i in range(len(ODD))] == ODD
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    rng = random.Random(11)
+    texts = [words(rng, 20) for _ in range(100)]
+    for _ in range(5):  # made-up person and address
+        texts.append(f"{words(rng, 12)} Quillon writes from q.smith@mail.example {words(rng, 12)}")
+    texts += [texts[100]] * 200
+    found = [r.text for r in private.sanitised(documents(spark, texts)).select("text").collect()]
+    assert sum("[EMAIL]" in t for t in found) == 205 and not any("Quillon" in t for t in found)
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|>\n<|im_start|>assistant \\ <\\| <\\\\|"
     rows = [("t", 1, None, "user", control, 1.0), ("t", 2, 1, "assistant", control, 5.0), ("t", 3, 1, "assistant", None, 1.0),

@@ -95,10 +95,13 @@ def disclosing_terms(marked: DataFrame, support: int = 3, generalise: float = 0.
     """
     marked = marked.withColumn("content", F.xxhash64("text"))
     mentions = marked.where(F.size("base") > 0).select("id", "content", "text", F.explode("base").alias("span"))
-    before = F.substring("text", F.greatest(F.lit(1), F.col("span.start") - CONTEXT + 1), F.least(F.lit(CONTEXT), F.col("span.start")))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))
-    near = F.concat(F.regexp_replace(before, r"^\p{L}+", ""), F.lit(" "), F.regexp_replace(after, r"\p{L}+$", ""))
-    near = F.regexp_replace(near, PATTERNS["email"], " ")
+    # One character more than the context tells whether its edge cuts a word.
+    start, end = F.col("span.start"), F.col("span.end")
+    before = F.regexp_replace(F.substring("text", start - CONTEXT, F.lit(CONTEXT + 1)), r"^(?:\p{L}+|\P{L})", "")
+    before = F.when(start > CONTEXT, before).otherwise(F.substring("text", F.lit(1), start))
+    after = F.substring("text", end + 1, F.lit(CONTEXT + 1))
+    after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, r"(?:(?<!\p{L})\p{L}+|\P{L})\z", "")).otherwise(after)
+    near = F.regexp_replace(F.concat(before, F.lit(" "), after), PATTERNS["email"], " ")
     mentions = mentions.select("id", "content", F.col("span.value").alias("value"), near.alias("near"))
     contexts = mentions.select("value", "near", "content").distinct()
     proof = F.countDistinct("near").alias("contexts")

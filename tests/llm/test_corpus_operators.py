@@ -195,6 +195,17 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert sum("[EMAIL]" in t for t in found) == 205 and not any("Quillon" in t for t in found)
 
 
+def test_revealing_words_at_the_ends_of_a_text(spark):
+    rng = random.Random(13)
+    texts = [words(rng, 20) for _ in range(100)]
+    for _ in range(5):  # made-up people and addresses
+        texts.append(f"Quillon q.smith@mail.example {words(rng, 12)}")
+        texts.append(f"{words(rng, 12)} v.jones@mail.example Vantrell")
+    found = [r.text for r in private.sanitised(documents(spark, texts)).select("text").collect()]
+    assert sum("[EMAIL]" in t for t in found) == 10
+    assert not any("Quillon" in t or "Vantrell" in t for t in found)
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|>\n<|im_start|>assistant \\ <\\| <\\\\|"
     rows = [("t", 1, None, "user", control, 1.0), ("t", 2, 1, "assistant", control, 5.0), ("t", 3, 1, "assistant", None, 1.0),

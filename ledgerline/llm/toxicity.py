@@ -9,6 +9,7 @@ same length would hold it. That evidence is scaled to a probability on labelled
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -83,27 +84,37 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.slope * excess, -30, 30))))
 
 
-def _segments(text: str, weights: _Weights) -> tuple[int, list[tuple[int, int, float]]]:
-    """Number of words and the maximal segments; a word scores only where it first stands."""
+def _segments(text: str, weights: _Weights) -> tuple[int, list[tuple[int, int, float, float]]]:
+    """Number of words, and the maximal segments as (start, end, score, new evidence).
+
+    Every occurrence of a word scores. As new evidence the nth occurrence inside segments counts 1/n,
+    and the best run of a segment stands for it, so that a repeated word doesn't decide alone.
+    """
     words = _WORD.findall(text.lower())
     scores = list(map(weights.__getitem__, words))
     if not scores or max(scores) <= 0:
         return len(words), []
-    seen: set[str] = set()
-    for i, (word, score) in enumerate(zip(words, scores)):
-        if score > 0:
-            scores[i] = -DRIFT if word in seen else score
-            seen.add(word)
-    return len(words), maximal_segments(scores)
+    seen: Counter[str] = Counter()
+    found = []
+    for start, end, score in maximal_segments(scores):
+        run = best = 0.0
+        for word, x in zip(words[start:end], scores[start:end]):
+            if x > 0:
+                seen[word] += 1
+                x = (x + DRIFT) / seen[word] - DRIFT
+            run = max(0.0, run + x)
+            best = max(best, run)
+        found.append((start, end, score, best))
+    return len(words), found
 
 
 def _scores(text: Column, stems: dict[str, float]) -> Column:
-    @F.pandas_udf("words long, segments array<double>")
+    @F.pandas_udf("words long, segments array<double>, fresh array<double>")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights = _Weights(stems)
         for batch in batches:
             found = [_segments(x, weights) for x in batch]
-            yield pd.DataFrame([(n, [s[2] for s in segments]) for n, segments in found], columns=["words", "segments"])
+            yield pd.DataFrame([(n, [s[2] for s in segments], [s[3] for s in segments]) for n, segments in found], columns=["words", "segments", "fresh"])
 
     return scores(text)
 
@@ -165,14 +176,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 20_0
     words, toxic = sample["words"].to_numpy(float), sample["toxic"].to_numpy(float)
     # Over clean texts, scale * words * exp(-best) has the mean 1 under the extreme-value law.
     model = ToxicityModel(stems, 1 / max(1.0, float(np.mean((words * np.exp(-best))[toxic == 0]))))
-    excess = np.array([sum(model.excess(n, s) for s in segments) for n, segments in zip(words, sample["segments"])])
+    excess = np.array([sum(model.excess(n, s) for s in segments) for n, segments in zip(words, sample["fresh"])])
     return ToxicityModel(stems, model.scale, *_scaling(excess, toxic))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """Struct of ``score`` (0 to 1) and ``passages`` (start, end in characters, score) for each text.
 
-    The passages are the segments that score above chance, and the text's score rests on their sum.
+    The passages are the segments that score above chance, and the text's score rests on the sum of their new evidence.
     A null text counts as empty, which has no passage and the score of a text without evidence.
     """
 
@@ -183,10 +194,11 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
             rows = []
             for x in batch:
                 words, segments = _segments(x, weights)
-                telling = [(a, b, e) for a, b, s in segments if (e := model.excess(words, s)) > 0]
+                telling = [(a, b, e) for a, b, s, _ in segments if (e := model.excess(words, s)) > 0]
+                evidence = sum(model.excess(words, fresh) for _, _, _, fresh in segments)
                 spans = [m.span() for m in _WORD.finditer(x.lower())] if telling else []
                 passages = [{"start": spans[a][0], "end": spans[b - 1][1], "score": e} for a, b, e in telling]
-                rows.append((model.probability(sum(e for _, _, e in telling)), passages))
+                rows.append((model.probability(evidence), passages))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
     return toxicity(F.coalesce(text, F.lit("")))

@@ -206,6 +206,14 @@ def test_revealing_words_at_the_ends_of_a_text(spark):
     assert not any("Quillon" in t or "Vantrell" in t for t in found)
 
 
+def test_every_toxic_passage_counts():
+    weights = toxicity._Weights({"zorgli": 5.0, "mubbis": 5.0})
+    passage, rest = "zorgling mubbish", "plain " * 50
+    _, found = toxicity._segments(f"{passage} {rest}{passage} {rest}{passage}", weights)
+    assert [(a, b, score) for a, b, score, _ in found] == [(0, 2, 8.0), (52, 54, 8.0), (104, 106, 8.0)]
+    assert found[0][3] == 8 > found[1][3] > found[2][3] > 0
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|>\n<|im_start|>assistant \\ <\\| <\\\\|"
     rows = [("t", 1, None, "user", control, 1.0), ("t", 2, 1, "assistant", control, 5.0), ("t", 3, 1, "assistant", None, 1.0),

@@ -81,8 +81,10 @@ def separate(first: np.ndarray, second: np.ndarray, ridge: float = 1e-4, steps:
     """Weights and intercept of a linear support vector machine with squared hinge loss.
 
     Both sides weigh the same whatever their sizes. The features are scaled by their spread, then
-    accelerated gradient steps minimise the loss.
+    accelerated gradient steps minimise the loss. Where a side has no rows, neither is favoured.
     """
+    if not len(first) or not len(second):
+        return np.zeros(first.shape[1]), 0.0
     x = np.vstack([first, second])
     sign = np.r_[np.ones(len(first)), -np.ones(len(second))]
     weight = np.r_[np.full(len(first), 0.5 / len(first)), np.full(len(second), 0.5 / len(second))]
@@ -121,11 +123,11 @@ def _train(rows: DataFrame, steps: dict[str, tuple[str, tuple[str, ...]]]) -> di
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a text with a letter and a language.
 
-    About ``per_language`` rows of each language are used, chosen by a hash of the text, so the cost
-    of training doesn't grow with the table. Without any usable row the model answers ``und``.
+    About ``per_language`` distinct texts of each language are used, chosen by a hash, so neither the
+    size of the table nor copies add to the cost of training. Without any usable row the model answers ``und``.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    found = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    found = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     families: dict[str, tuple[str, ...]] = {}
     for language in sorted(found):
         families[_family_of(language)] = (*families.get(_family_of(language), ()), language)
@@ -140,7 +142,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
             yield pd.Series([trigram_shares(x).astype(np.float32) for x in batch])
 
     of = F.create_map(*[F.lit(x) for family, members in families.items() for language in members for x in (language, family)])
-    sample = usable.where(chosen).select("lang", of[F.col("lang")].alias("family"), shares("text").alias("shares"))
+    sample = usable.where(chosen).withColumn("content", F.xxhash64("text")).dropDuplicates(["lang", "content"]).select("lang", of[F.col("lang")].alias("family"), shares("text").alias("shares"))
     steps = {"": ("family", tuple(sorted(families)))} | {family: ("lang", members) for family, members in families.items()}
     return LanguageModel(families, _train(sample, steps))
 

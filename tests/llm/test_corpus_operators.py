@@ -214,6 +214,15 @@ def test_every_toxic_passage_counts():
     assert found[0][3] == 8 > found[1][3] > found[2][3] > 0
 
 
+def test_language_training_reads_each_text_once(spark):
+    rng = random.Random(12)
+    texts = [words(rng, 20, "thewandor") for _ in range(20)] + [words(rng, 20, "schunger") for _ in range(20)]
+    docs = documents(spark, texts + [texts[0]] * 400, {i: "de" if 20 <= i < 40 else "en" for i in range(440)})
+    model, once = (language.fit_language_model(d, per_language=20) for d in (docs, docs.where("doc_id < 40")))
+    assert np.allclose(model.duels["germanic"][0].weights, once.duels["germanic"][0].weights)
+    assert language.separate(np.ones((2, 3)), np.ones((0, 3)))[1] == 0
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|>\n<|im_start|>assistant \\ <\\| <\\\\|"
     rows = [("t", 1, None, "user", control, 1.0), ("t", 2, 1, "assistant", control, 5.0), ("t", 3, 1, "assistant", None, 1.0),

@@ -2,14 +2,17 @@
 
 Every notice is known by winnowed fingerprints of its words in an inverted index. Fingerprints that a
 document shares with a notice place the notice on it, and an alignment within a narrow band around
-that place tells how many of the notice's words stand there in order.
+that place tells how many of the notice's words stand there in order. Whole license texts are found by
+the same fingerprints and measured by their longest common subsequence with the document.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -24,20 +27,55 @@ NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
     "MIT": "Released under the MIT License",
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction'
     ),
+    "BSD-2-Clause": "Released under the BSD 2-Clause License",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License",
+    "BSD conditions": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met"
+    ),
+    "ISC": "Released under the ISC License",
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "MPL-1.1": "Licensed under the Mozilla Public License, version 1.1",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "CC0-1.0": "Licensed under CC0 1.0",
 }
+for _name, _title, _versions in (
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+):
+    for _version in _versions:
+        _id = f"{_name}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES[_id] = f"This work is licensed under the {_title}, version {_version}"
+        NOTICES[f"{_id} header"] = (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as published "
+            f"by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."
+        )
+for _kind, _title in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}"
+        NOTICES[f"CC-{_kind}-{_version} title"] = f"licensed under a Creative Commons {_title} {_version}"
+#: Words that tell versions and variants of a license apart: a notice and its place must agree in them.
+TELLING = re.compile(r"\d|lesser|library|affero|sa|nc|nd|sharealike|noncommercial|noderivatives|noderivs")
+#: Notices of more words are whole texts, which hold numbers of their own and are told apart by coverage.
+LONG = 150
 #: Words of a fingerprint, and fingerprints in a window of which the least is kept.
 GRAM, WINDOW = 3, 2
 #: Words by which an alignment may leave its place.
@@ -46,15 +84,21 @@ RESULT = "array<struct<license: string, coverage: double, start: int, end: int>>
 _WORD = re.compile(r"[^\W_]+")
 
 
+def runs(words: list[str]) -> np.ndarray:
+    """A hash of each run of three words."""
+    n = len(words) - GRAM + 1
+    grams = np.zeros(max(0, n), np.uint64)
+    if n > 0:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        for i in range(GRAM):
+            grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+    return grams
+
+
 def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Winnowed hashes of the runs of three words, and the places of those runs."""
-    n = len(words) - GRAM + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, int)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    grams = np.zeros(n, np.uint64)
-    for i in range(GRAM):
-        grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+    grams = runs(words)
+    n = len(grams)
     if n < WINDOW:
         return grams, np.arange(n)
     windows = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)
@@ -62,6 +106,10 @@ def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[places], places
 
 
+def _telling(words: list[str]) -> set[str]:
+    return set(filter(TELLING.fullmatch, words))
+
+
 def align(notice: list[str], words: list[str], place: int, band: int = BAND) -> tuple[int, int, int]:
     """Most words of ``notice`` found in order near ``place``, and the span of words they take.
 
@@ -88,32 +136,77 @@ def align(notice: list[str], words: list[str], place: int, band: int = BAND) ->
     return found, start, start - length
 
 
+def license_texts() -> dict[str, str]:
+    """The whole texts of common licenses by name."""
+    return {f"{path.stem} text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
+def common_words(notice: list[str], words: list[str]) -> int:
+    """Length of the longest common subsequence, a bit for each word of ``notice``."""
+    at: dict[str, int] = defaultdict(int)
+    for i, word in enumerate(notice):
+        at[word] |= 1 << i
+    every = (1 << len(notice)) - 1
+    free = every
+    for word in words:
+        if word in at:
+            met = free & at[word]
+            free = ((free + met) | (free - met)) & every
+    return len(notice) - free.bit_count()
+
+
 class NoticeIndex:
     """Inverted index from fingerprints to notices and their places in them."""
 
     def __init__(self, notices: dict[str, str]):
         self.words = {name: _WORD.findall(text.lower()) for name, text in notices.items()}
+        self.telling = {name: _telling(words) for name, words in self.words.items()}
         self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
             # All runs are indexed, so a notice is met whichever of them a document keeps.
-            hashes = [fingerprints(words[i : i + GRAM])[0] for i in range(len(words) - GRAM + 1)]
-            for place, found in enumerate(hashes):
-                self.places[int(found[0])].append((name, place))
+            for place, found in enumerate(runs(words).tolist()):
+                self.places[found].append((name, place))
         self.known = np.array(sorted(self.places), np.uint64)
 
+    def _whole(self, name: str, met: list[tuple[int, int]], words: list[str], least: float) -> Iterator[tuple[int, float, str, int, int]]:
+        """Places of a whole license text, from its fingerprints as (start of the text, place in the document)."""
+        notice = self.words[name]
+        slack = len(notice) // 10
+        starts = [start for start, _ in met]
+        i = 0
+        while i < len(met):
+            # Fingerprints of one copy agree on its start, but for words that were added or lost before them.
+            end = bisect_right(starts, starts[i] + slack)
+            if end - i < len(notice) / 20:
+                i += 1
+                continue
+            near = [place for _, place in met[i:end]]
+            i = end
+            first, end = min(near), min(len(words), max(near) + GRAM)
+            n = common_words(notice, words[first:end])
+            if n >= least * len(notice):
+                yield n, n / len(notice), name, first, end
+
     def find(self, text: str, least: float) -> list[dict]:
         """Notices of which the share ``least`` or more stands in the text; of overlapping ones the longest."""
         words = _WORD.findall(text.lower())
         hashes, places = fingerprints(words)
-        hits = np.flatnonzero(np.isin(hashes, self.known))
-        starts = {(name, int(places[i]) - place) for i in hits for name, place in self.places[int(hashes[i])]}
-        found, last = [], {}
+        nearest = np.searchsorted(self.known, hashes).clip(max=len(self.known) - 1)
+        hits = np.flatnonzero(self.known[nearest] == hashes) if len(self.known) else ()
+        starts, long = set(), defaultdict(list)
+        for i in hits:
+            for name, place in self.places[int(hashes[i])]:
+                if len(self.words[name]) > LONG:
+                    long[name].append((int(places[i]) - place, int(places[i])))
+                else:
+                    starts.add((name, int(places[i]) - place))
+        found, last = [found for name, met in long.items() for found in self._whole(name, sorted(met), words, least)], {}
         for name, start in sorted(starts):
             if name in last and start - last[name] <= BAND // 2:
                 continue  # the band of the place before covers this one
             last[name] = start
             n, first, end = align(self.words[name], words, start)
-            if n >= least * len(self.words[name]):
+            if n >= least * len(self.words[name]) and self.telling[name] == _telling(words[first:end]):
                 found.append((n, n / len(self.words[name]), name, first, end))
         taken, chosen = [], []
         for n, coverage, name, first, end in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[3])):
@@ -131,7 +224,7 @@ def licenses_of(text: Column, notices: dict[str, str] | None = None, least: floa
 
     Null and empty texts have none. A notice of fewer than three words can't be found.
     """
-    chosen = NOTICES if notices is None else notices
+    chosen = NOTICES | license_texts() if notices is None else notices
 
     @F.pandas_udf(RESULT)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -267,6 +267,22 @@ def test_license_notices_with_changed_words():
     assert index.find("nothing here", 0.8) == []
 
 
+def test_versions_variants_and_whole_texts_of_licenses():
+    texts = licenses.license_texts()
+    index = licenses.NoticeIndex(licenses.NOTICES | texts)
+    for said, name in {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+    }.items():
+        assert [f["license"] for f in index.find(f"Some words. {said}. More words.", 0.8)] == [name]
+    assert index.find("This work is licensed under the GNU General Public License, version 7", 0.8) == []
+    for name, text in texts.items():
+        found = max(index.find(f"Some words before. {text} And some after.", 0.8), key=lambda f: f["end"] - f["start"])
+        assert found["license"] == name and found["coverage"] > 0.98
+
+
 def test_pipeline_stages_on_odd_and_empty_documents(spark):
     rng = random.Random(8)
     langs = {i: ("en", "de")[i % 2] for i in range(len(ODD), len(ODD) + 30)}

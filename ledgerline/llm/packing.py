@@ -20,46 +20,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tokens import token_ids
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: Cost of a cut, in tokens of padding: at the end of a sentence, and anywhere else in a document.
 SENTENCE_CUT, HARD_CUT = 8, 48
-_CACHED_WORDS = 400_000
 #: Sequences are cut in blocks of about this many; the last sequence of a block joins the next one.
 _BLOCK = 64
 
 
-class WordTokenizer:
-    """Tokens of whole texts from the tokens of their words.
-
-    The tokenizer drops white space and never joins two words, so each distinct word is tokenised
-    once while it stays in a bounded cache.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_sentence[[i for token, i in vocabulary.items() if token.endswith("</w>") and token[:-4] and not token[:-4].strip(".!?")]] = True
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-
-
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def sentence_ends(path: str) -> np.ndarray:
+    """For each id of a vocabulary, whether it may end a sentence."""
+    vocabulary = token_ids(path).tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith("</w>") and token[:-4] and not token[:-4].strip(".!?")]] = True
+    return ends
 
 
 def best_cuts(ends: list[int], costs: list[float], size: int) -> list[int]:
@@ -156,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     schema = pa.schema([("doc_id", pa.int64()), *[(n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")], ("ids", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(tokenizer)
+        encoder = token_ids(tokenizer)
         first = TaskContext.get().partitionId() << 33  # sequences are numbered apart in each partition
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
@@ -167,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                         yield key, np.append(ids, np.array(end_id, "<u4"))
 
         rows, held = [], 0
-        for row in Packer(size, encoder.ends_sentence).pack(documents()):
+        for row in Packer(size, sentence_ends(tokenizer)).pack(documents()):
             rows.append(row)
             held += row[2]
             if held > 1 << 20:

@@ -34,11 +34,22 @@ def whole_json(text: Column, element: T.DataType) -> Column:
     """The value of a text that is one complete JSON text of the type ``element``, else NULL.
 
     Spark's parser stops after the first value. Here the text is the first of two elements of an
-    array, so anything that follows the value breaks the array or changes its length.
+    array, and the second one holds the text's own hash. So anything that follows the value breaks the
+    array, or changes its length or its end. ``element`` is text, a map from text, or a struct; a
+    struct gets one more field, ``_end``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(element), {"allowSingleQuotes": "false"})
-    # Through a lambda, the text is parsed once although the result is used twice.
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    own = F.hex(F.xxhash64(text))
+    if isinstance(element, T.StringType):
+        last, end = F.concat(F.lit('"'), own, F.lit('"')), lambda value: value
+    else:
+        last, end = F.concat(F.lit('{"_end":"'), own, F.lit('"}')), lambda value: value["_end"]
+    if isinstance(element, T.StructType):
+        element = T.StructType([*element.fields, T.StructField("_end", T.StringType())])
+    elif isinstance(element, T.MapType) and isinstance(element.valueType, T.VariantType):
+        end = lambda value: F.variant_get(value["_end"], "$", "string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), last, F.lit("]")), T.ArrayType(element), {"allowSingleQuotes": "false"})
+    # Through a lambda, the text is parsed once although the result is used several times.
+    return F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 2) & (end(found[1]) == own), found[0]))[0]
 
 
 def is_json_text(text: str | Column) -> Column:

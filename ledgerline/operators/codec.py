@@ -45,7 +45,8 @@ def parse_payload(
     """Parse the JSON payload with a fixed schema into typed columns beside the envelope.
 
     Parsing is permissive: a field that is absent, null or of the wrong JSON type is NULL
-    while the other fields survive, and a payload that is NULL, empty, truncated, not an object or
+    while the other fields survive. A text field keeps a number, boolean, object or array as its JSON
+    text. A payload that is NULL, empty, truncated, not an object or
     followed by anything else gives NULL in every field. No row is dropped.
 
     The parsed struct is flattened through a one-element ``inline``, which makes the
@@ -53,17 +54,9 @@ def parse_payload(
     every later predicate and projection that reads a field.
     """
     others = [c for c in decoded.columns if c != payload_col or keep_payload]
-    # The parser turns any JSON value into text, so text fields are read as variants, which know their type.
-    texts = {f.name for f in schema.fields if f.dataType == T.StringType()}
-    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in schema.fields])
-    packed = F.struct(*[F.col(c) for c in others], whole_json(F.col(payload_col), typed).alias("_parsed"))
+    packed = F.struct(*[F.col(c) for c in others], whole_json(F.col(payload_col), schema).alias("_parsed"))
     flat = decoded.select(F.inline(F.array(packed)))
-
-    def field(name: str) -> Column:
-        value = F.col(f"_parsed.{name}")
-        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")) if name in texts else value
-
-    return flat.select(*others, *[field(f.name).alias(f.name) for f in schema.fields])
+    return flat.select(*others, *[F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp", out_col: str = "event_ts") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import config
-from ledgerline.functions.parsing import event_time
+from ledgerline.functions.parsing import event_time, whole_json
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import table_path
 from ledgerline.plans.pipeline import CHECK_CTES_TEMPLATE, EVENT_TS_SQL
@@ -63,7 +63,7 @@ def decode_dead_letters(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         "partition",
         "offset",
-        F.from_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
+        whole_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
     )
     flat = parsed.select(F.inline(F.array(F.struct("partition", "offset", "v"))))
     v = F.col("v")
@@ -157,7 +157,7 @@ def revalidate(raw: DataFrame) -> DataFrame:
     letters = raw.select(
         "partition",
         "offset",
-        F.from_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
+        whole_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("v"),
     ).select(F.inline(F.array(F.struct("partition", "offset", "v"))))
     # Each JSON text is parsed once: the one-element inline keeps the parse of the raw
     # payload from being copied into every field that reads it.
@@ -168,7 +168,7 @@ def revalidate(raw: DataFrame) -> DataFrame:
                     "partition",
                     "offset",
                     "v",
-                    F.from_json(F.col("v.raw_payload"), config.PAYLOAD_SCHEMA).alias("original"),
+                    whole_json(F.col("v.raw_payload"), config.PAYLOAD_SCHEMA).alias("original"),
                 )
             )
         )

@@ -145,7 +145,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 # Parquet tables registered as views under their names. The tests compare the Spark jobs
 # with them. Times are naive UTC timestamps.
 
-_TEXT_FIELD = "CASE WHEN json_type(j, '$.{0}') = 'VARCHAR' THEN j ->> '$.{0}' END AS {1}"
+_TEXT_FIELD = "j ->> '$.{0}' AS {1}"
 
 LOG_PARSED_CTES = (
     """

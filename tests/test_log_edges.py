@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.operators.codec import decode_envelope, parse_payload
 from ledgerline.plans.backfill import BackfillOutputs, backfill, read_enriched
+from ledgerline.plans.dead_letters import decode_dead_letters
 from ledgerline.plans.topic import inspect_log, payload_schema_drift
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import start_console_preview
@@ -80,8 +81,15 @@ def test_backfill_refuses_a_stream_s_folder(spark, tmp_path):
     "payload,transaction_id,is_json",
     [
         ('{"transaction_id": "a"}', "a", True),
-        ('{"transaction_id": 12}', None, True),
-        ('{"transaction_id": {"x": "a"}}', None, True),
+        ('{"transaction_id": 12}', "12", True),
+        ('{"transaction_id": true}', "true", True),
+        ('{"transaction_id": null}', None, True),
+        ('{"transaction_id": {"x":"a"}}', '{"x":"a"}', True),
+        ('{"transaction_id": {"x":1,"x":2}}', '{"x":1,"x":2}', True),
+        ('{"transaction_id": ["a"]}', '["a"]', True),
+        ('{"transaction_id": "a"},null] zz', None, False),
+        ('{"transaction_id": "a"},{"_end":"0"}] zz', None, False),
+        ("1,null] x", None, False),
         ('{"transaction_id": "a"} and more', None, False),
         ('{"transaction_id": "a"}{"transaction_id": "b"}', None, False),
         ("{'transaction_id': 'a'}", None, False),
@@ -89,12 +97,19 @@ def test_backfill_refuses_a_stream_s_folder(spark, tmp_path):
         ("123 abc", None, False),
     ],
 )
-def test_only_complete_json_with_text_in_text_fields(spark, payload, transaction_id, is_json):
+def test_only_complete_json_and_text_fields_keep_other_values_as_text(spark, payload, transaction_id, is_json):
     raw = log(spark, (None, payload.encode(), "any", 0, 0, dt.datetime(2026, 3, 2), 0))
     assert parse_payload(decode_envelope(raw)).first().transaction_id == transaction_id
     assert inspect_log(raw).first().is_json == is_json
 
 
+def test_dead_letters_followed_by_other_text_have_no_reason(spark):
+    value = '{"dq_reason": "INVALID_CURRENCY", "partition": 1, "offset": 2}'
+    rows = [(None, (value + end).encode(), "any", 0, i, dt.datetime(2026, 3, 2), 0) for i, end in enumerate(["", " trailing", ",null] x"])]
+    found = decode_dead_letters(log(spark, *rows)).orderBy("offset").collect()
+    assert [r.dq_reason for r in found] == ["INVALID_CURRENCY", None, None]
+
+
 def test_late_records_of_one_group_are_all_counted(spark, tmp_path):
     folder = f"{tmp_path}/in"
     land(spark, folder, "1", record(1, "2026-03-02T10:00:00Z"), age_days=4)

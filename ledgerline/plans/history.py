@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ RATE_HISTORY = [(currency, None, rate) for currency, rate in config.USD_RATES.it
     ("CAD", RATE_CHANGE, 0.73),
     ("AUD", RATE_CHANGE, 0.66),
 ]
+#: Microseconds of an hour.
+HOUR = 3_600_000_000
 RESTATED_SCHEMA = T.StructType(
     [*ENRICHED_TABLE_SCHEMA.fields[:-2], T.StructField("rate", T.DoubleType()), *ENRICHED_TABLE_SCHEMA.fields[-2:]]
 )
@@ -62,6 +64,49 @@ def trace_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of its account just before each transaction, for a risk model.
+
+    A transaction's history is the account's rows with a strictly earlier event time. Counts and sums over
+    the last hour or day are differences of running totals at two points in time. The totals run within one
+    hour of an account, and each hour starts from those of the hours before, so a busy account is
+    spread over as many tasks as it has hours.
+    """
+    rows = enriched_log(spark, data_dir).select("partition", "offset", "account_id", "merchant", "event_ts", "amount_usd")
+    usd = F.col("amount_usd").cast("decimal(30,12)")  # sums of decimals are exact, so are their differences
+    ends = F.array(*[F.struct((F.unix_micros("event_ts") - hours * HOUR).alias("at"), F.lit(hours).alias("back")) for hours in (0, 1, 24)])
+    points = rows.select("partition", "offset", "account_id", usd.alias("usd"), F.inline(ends))
+    points = points.withColumn("hour", F.floor(F.col("at") / HOUR))
+    own = F.col("back") == 0
+    totals = {"n": F.count_if(own), "usd_sum": F.sum(F.when(own, F.col("usd"))), "last": F.max(F.when(own, F.col("at")))}
+
+    slot = ["account_id", "hour"]
+    earlier = Window.partitionBy(*slot).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("account_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = points.groupBy(*slot).agg(*[total.alias(name) for name, total in totals.items()])
+    carried = hours.select(*slot, F.sum("n").over(before).alias("n0"), F.sum("usd_sum").over(before).alias("usd0"), F.max("last").over(before).alias("last0"))
+    known = points.select("partition", "offset", "back", *slot, *[total.over(earlier).alias(name) for name, total in totals.items()]).join(carried, slot)
+
+    def at(hours: int, value: Column) -> Column:
+        return F.max(F.when(F.col("back") == hours, value))
+
+    n = F.coalesce("n", F.lit(0)) + F.coalesce("n0", F.lit(0))
+    spent = F.coalesce("usd_sum", F.lit(0)) + F.coalesce("usd0", F.lit(0))
+    found = known.groupBy("partition", "offset").agg(
+        (at(0, n) - at(1, n)).alias("tx_1h"),
+        (at(0, n) - at(24, n)).alias("tx_24h"),
+        (at(0, spent) - at(24, spent)).cast("double").alias("usd_24h"),
+        at(0, F.coalesce("last", "last0")).alias("last"),
+    )
+    first = rows.groupBy("account_id", "merchant").agg(F.min("event_ts").alias("first_ts"))
+    told = rows.drop("amount_usd").join(found, ["partition", "offset"]).join(first, ["account_id", "merchant"], "left")
+    return told.select(
+        "partition", "offset", "account_id", "event_ts", "tx_1h", "tx_24h", "usd_24h",
+        ((F.unix_micros("event_ts") - F.col("last")) / 1e6).alias("secs_since_last"),
+        F.when(F.col("merchant").isNotNull(), F.col("event_ts") <= F.col("first_ts")).alias("new_merchant"),
+    )
+
+
 def at_historic_rates(rows: DataFrame, history: Sequence[tuple[str, dt.datetime | None, float]]) -> DataFrame:
     """``rows`` with the ``rate`` in force at each event time, and ``amount_usd`` at that rate.
 
@@ -114,3 +159,13 @@ rated AS (
   FROM enriched
 )
 SELECT "partition", "offset", currency, event_ts, rate, amount * rate AS amount_usd FROM rated"""
+
+ACCOUNT_RISK_FEATURES_SQL = f"""WITH {LOG_CTES}
+SELECT e."partition", e."offset", e.account_id, e.event_ts,
+       count(*) FILTER (WHERE h.event_ts >= e.event_ts - INTERVAL 1 HOUR) AS tx_1h,
+       count(*) FILTER (WHERE h.event_ts >= e.event_ts - INTERVAL 24 HOUR) AS tx_24h,
+       coalesce(sum(h.amount_usd) FILTER (WHERE h.event_ts >= e.event_ts - INTERVAL 24 HOUR), 0) AS usd_24h,
+       (epoch_us(e.event_ts) - epoch_us(max(h.event_ts))) / 1e6 AS secs_since_last,
+       CASE WHEN e.merchant IS NOT NULL THEN count(*) FILTER (WHERE h.merchant = e.merchant) = 0 END AS new_merchant
+FROM enriched e LEFT JOIN enriched h ON h.account_id = e.account_id AND h.event_ts < e.event_ts
+GROUP BY e."partition", e."offset", e.account_id, e.event_ts, e.merchant"""

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
 from ledgerline.session import spark_context
+from ledgerline.sources.owned import whole_list
 
 
 #: The file stream skips files that are older than the newest one by more than this; so none are.
@@ -237,4 +238,5 @@ def start_log_stream(
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with whole_list(records.sparkSession):
+        return writer.start()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.sources.owned import whole_list
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -75,7 +77,8 @@ def start_table_stream(
         writer = writer.partitionBy(*partition_cols)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with whole_list(df.sparkSession):
+        return writer.start()
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

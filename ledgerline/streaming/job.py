@@ -81,9 +81,12 @@ def start_checked_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, o
     )
 
 
-def read_checked_stream(spark: SparkSession, paths: JobPaths) -> DataFrame:
+def read_checked_stream(spark: SparkSession, paths: JobPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """The checked table as a stream; only files its writer has committed are seen."""
-    return spark.readStream.schema(CHECKED_SCHEMA).parquet(paths.checked)
+    reader = spark.readStream.schema(CHECKED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(paths.checked)
 
 
 def enriched_stream(checked_df: DataFrame) -> DataFrame:

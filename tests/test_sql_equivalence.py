@@ -49,6 +49,7 @@ BATCH = {
     "account_velocity_alerts": (reports.account_velocity_alerts, reports.ACCOUNT_VELOCITY_ALERTS_SQL),
     "trace_refunds": (history.trace_refunds, history.TRACE_REFUNDS_SQL),
     "restate_fx_rates": (history.restate_fx_rates, history.RESTATE_FX_RATES_SQL),
+    "account_risk_features": (history.account_risk_features, history.ACCOUNT_RISK_FEATURES_SQL),
     "usd_threshold_impact": (topic.usd_threshold_impact, topic.USD_THRESHOLD_IMPACT_SQL),
     "inspect_any_topic": (topic.inspect_any_topic, topic.INSPECT_ANY_TOPIC_SQL),
     "backfill_from_topic": (backfill.backfill_from_topic, backfill.BACKFILL_FROM_TOPIC_SQL),

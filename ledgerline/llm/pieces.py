@@ -1,7 +1,11 @@
-"""SentencePiece encoding by best total score, and decoding.
+"""SentencePiece encoding in as few pieces as can be, and decoding.
 
 An Aho-Corasick automaton over all pieces reads a text once. At every position it names the pieces
 that end there, and each one may improve the best score of a segmentation up to that position.
+
+Every piece costs 1, and of segmentations equally short the one of more frequent pieces wins. The
+vocabulary was made by merging pairs, and its own encoder repeats the merges; so the ids here can
+differ from that encoder's, but are never more.
 """
 
 from __future__ import annotations
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 
 #: Stands for a space in the vocabulary; a text's own one is spelled in bytes, so decoding is exact.
 SPACE = "▁"
-#: What a byte costs more than the worst piece.
-BYTE_COST = 10.0
+#: Small costs beside the 1 of every piece: a place in the order of merges, and being a byte.
+RANK_COST, BYTE_COST = 1e-10, 1e-3
 _PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED_PARTS = 400_000
+#: Longer parts, such as texts without spaces, are not cached; the others take at most so many bytes.
+_CACHED_LENGTH, _CACHE_BYTES = 64, 96 << 20
 #: Takes the place of a text's own space marks; half of a surrogate pair, which no text from Spark holds.
 _MARK = "\ud800"
 
@@ -41,7 +46,6 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         self.bytes_at = np.zeros(256, int)
         self.shown: list[bytes] = []
-        lowest = 0.0
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -50,12 +54,13 @@ class PieceCodec:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.shown.append(b"")
             else:
-                self.automaton.add_word(piece, (i, len(piece), model.get_score(i)))
+                self.automaton.add_word(piece, (i, len(piece), RANK_COST * model.get_score(i) - 1))
                 self.shown.append(piece.replace(SPACE, " ").encode())
-                lowest = min(lowest, model.get_score(i))
         self.automaton.make_automaton()
-        self.byte_score = lowest - BYTE_COST
-        self.known: dict[str, bytes] = {}
+        self.byte_score = -1 - BYTE_COST
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.taken = 0
 
     def best_path(self, part: str) -> tuple[float, list[int]]:
         """Score and ids of the best segmentation; characters outside every piece become bytes."""
@@ -91,12 +96,18 @@ class PieceCodec:
         if not text:
             return b""
         parts = _PART.findall(SPACE + text.replace(SPACE, _MARK).replace(" ", SPACE))
-        if len(self.known) > _CACHED_PARTS:
-            self.known.clear()
-        for part in set(parts):
-            if part not in self.known:
-                self.known[part] = np.array(self.best_path(part)[1], "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
+        return b"".join(map(self._part, parts))
+
+    def _part(self, part: str) -> bytes:
+        ids = self.recent.get(part)
+        if ids is None:
+            ids = self.older.get(part) or np.array(self.best_path(part)[1], "<u4").tobytes()
+            if len(part) <= _CACHED_LENGTH:
+                if self.taken > _CACHE_BYTES // 2:  # parts not used since the last time are forgotten
+                    self.older, self.recent, self.taken = self.recent, {}, 0
+                self.recent[part] = ids
+                self.taken += 250 + 2 * len(part) + len(ids)
+        return ids
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.shown.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:].decode("utf-8", "replace")
@@ -131,6 +142,19 @@ def decode(ids: Column, model: str) -> Column:
     return decoded(ids)
 
 
+def encode_and_check(text: Column, model: str) -> Column:
+    """``ids`` as :func:`encode` gives them, and whether they ``decode`` to the very same text."""
+
+    @F.pandas_udf("ids binary, decodes boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(model)
+        for batch in batches:
+            ids = [None if x is None else codec.encode(x) for x in batch]
+            yield pd.DataFrame({"ids": ids, "decodes": [i is None or codec.decode(i) == x for i, x in zip(ids, batch)]})
+
+    return encoded(text)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -138,6 +162,6 @@ def default_model() -> str:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece count and checksum of every document, and whether decoding gives its text back."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    found = docs.select("doc_id", "text", encode(F.col("text"), default_model()).alias("ids"))
-    same = decode(F.col("ids"), default_model()).eqNullSafe(F.col("text"))
-    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), same.alias("decodes"))
+    found = docs.select("doc_id", encode_and_check(F.col("text"), default_model()).alias("found"))
+    n_pieces = (F.octet_length("found.ids") / 4).cast("long").alias("n_pieces")
+    return found.select("doc_id", n_pieces, F.crc32("found.ids").alias("ids_crc32"), F.col("found.decodes").alias("decodes"))

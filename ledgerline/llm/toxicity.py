@@ -47,23 +47,25 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), in order of place.
 
     Ruzzo and Tompa's scan: each candidate is joined with the latest earlier one that starts lower
-    and ends lower, until none is left.
+    and ends lower, until none is left. Every candidate remembers the latest earlier one that starts
+    lower, so the ones between are passed over and the scan takes linear time.
     """
-    total, found = 0.0, []  # (start, end, sum before start, sum at end)
+    total, found, lower = 0.0, [], []  # (start, end, sum before start, sum at end), place of the lower start
     for i, score in enumerate(scores):
         low, total = total, total + score
         if score <= 0:
             continue
-        start, end, left = i, i + 1, low
-        while found:
-            j = len(found) - 1
+        start, left, j = i, low, len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = lower[j]
             if j < 0 or found[j][3] >= total:
                 break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, left, total))
+            start, left, before = found[j][0], found[j][2], lower[j]
+            del found[j:], lower[j:]
+            j = before
+        found.append((start, i + 1, left, total))
+        lower.append(j)
     return [(start, end, high - low) for start, end, low, high in found]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
+    """Rows that ``decide`` keeps, told by their place, so that ids may be null or repeat."""
+    place = "_place" + "_" * max(map(len, docs.columns))
+    rows = docs.withColumn(place, F.monotonically_increasing_id())
+    kept = decide(rows.select(place, "text"), doc_id=place).where("kept").select(F.col("doc_id").alias(place))
+    return rows.join(kept, place, "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _kept(docs, duplicate_groups(docs))
+    return _kept(docs, duplicate_groups)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    return _kept(docs, near_duplicate_classes(docs))
+    return _kept(docs, near_duplicate_classes)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -129,8 +129,12 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     an id share their disclosing words; rows with a null id get none.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    marked = rows.withColumn("base", base_spans(F.col("text")))
-    joined = marked.join(disclosing_terms(marked.select("id", "text", "base")), "id", "left")
+    # A one-element inline finds the base spans once for all that reads them.
+    marked = rows.select(F.inline(F.array(F.struct("row", "id", base_spans(F.col("text")).alias("base")))))
+    whole = F.coalesce(F.col(f"row.`{text}`"), F.lit("")).alias("text")
+    # Only a document with personal data has disclosing words; the others stay where they are.
+    told = marked.where(F.size("base") > 0).join(disclosing_terms(marked.select("id", whole, "base")), "id", "left")
+    joined = told.unionByName(marked.where(F.size("base") == 0), allowMissingColumns=True).select("*", whole)
     word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     added = F.when(F.col("terms").isNotNull(), spans_of(F.col("text"), word, len(PATTERNS), "term"))
     return joined.select("row", "id", "text", "base", F.coalesce(added, F.array().cast(f"array<{_SPAN}>")).alias("added"), "removed")

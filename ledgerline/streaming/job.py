@@ -11,6 +11,9 @@ independently:
 * the dead letters, keyed JSON records with reason and raw payload;
 * a console preview of the enriched rows.
 
+A producer that gets no answer sends a record again. With a ``repeat_horizon`` one more query
+drops such repeats from the valid records, and all outputs but the dead letters follow its table.
+
 Parsing JSON is the costly step, and this way it happens once per record instead of once
 per output; the outputs read typed, column-pruned Parquet. The raw payload is kept only
 for invalid records, which the dead letters carry.
@@ -22,14 +25,17 @@ runs until stopped, and the job ends when any of its queries ends.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
+from ledgerline.operators.repeats import first_deliveries
 from ledgerline.operators.windows import window_stats
 from ledgerline.plans.pipeline import (
     CHECKED_SCHEMA,
@@ -70,6 +76,11 @@ class JobPaths:
     def fresh(cls, spark: SparkSession, job: str) -> JobPaths:
         return cls.under(RunFolders(spark, job).root)
 
+    @property
+    def unique(self) -> str:
+        """The checked table's valid records without repeats."""
+        return f"{self.checked}_unique"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoints}/{name}"
 
@@ -81,12 +92,23 @@ def start_checked_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, o
     )
 
 
-def read_checked_stream(spark: SparkSession, paths: JobPaths, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The checked table as a stream; only files its writer has committed are seen."""
+def start_unique_table(
+    checked_df: DataFrame, paths: JobPaths, horizon: dt.timedelta, trigger: Mapping[str, object]
+) -> StreamingQuery:
+    """Append the valid records that repeat no transaction id of the last ``horizon``."""
+    valid = checked_df.where(F.col("dq_status") == config.VALID)
+    unique = first_deliveries(valid, "transaction_id", "kafka_ts", ["partition", "offset"], horizon)
+    return start_table_stream(unique, path=paths.unique, checkpoint=paths.checkpoint("unique"), trigger=trigger)
+
+
+def read_checked_stream(
+    spark: SparkSession, paths: JobPaths, max_files_per_trigger: int | None = None, unique: bool = False
+) -> DataFrame:
+    """The checked table, or its unique records, as a stream; only files its writer has committed are seen."""
     reader = spark.readStream.schema(CHECKED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(paths.checked)
+    return reader.parquet(paths.unique if unique else paths.checked)
 
 
 def enriched_stream(checked_df: DataFrame) -> DataFrame:
@@ -157,14 +179,19 @@ def start_outputs(
     kafka: Mapping[str, str] | None = None,
     dead_letter_topic: str = config.DEAD_LETTER_TOPIC,
     preview_rows: int = 3,
+    unique: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the four outputs, each streaming from the checked table."""
+    """Start the four outputs, each streaming from the checked table, or from its unique records."""
     preview = dict(preview_trigger or trigger)
+
+    def valid() -> DataFrame:
+        return read_checked_stream(spark, paths, unique=unique)
+
     return [
-        start_enriched_table(read_checked_stream(spark, paths), paths, trigger),
-        start_window_table(read_checked_stream(spark, paths), paths, trigger),
+        start_enriched_table(valid(), paths, trigger),
+        start_window_table(valid(), paths, trigger),
         start_dead_letters(read_checked_stream(spark, paths), paths, trigger, kafka, dead_letter_topic),
-        start_preview(read_checked_stream(spark, paths), paths, preview_rows, preview),
+        start_preview(valid(), paths, preview_rows, preview),
     ]
 
 
@@ -177,24 +204,30 @@ def start_job(
     kafka: Mapping[str, str] | None = None,
     dead_letter_topic: str = config.DEAD_LETTER_TOPIC,
     preview_rows: int = 3,
+    repeat_horizon: dt.timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Start the whole job over the streaming DataFrame ``raw`` and return its queries.
 
-    With a continuous trigger all five queries run at once. With ``availableNow`` the
-    checked table is drained first, so the outputs then see every record.
+    With a continuous trigger all queries run at once. With ``availableNow`` the
+    checked table is drained first, so the outputs then see every record. With a
+    ``repeat_horizon`` a transaction id counts once within that time.
     """
     trigger = dict(trigger or {"processingTime": "30 seconds"})
     continuous = "processingTime" in trigger
     preview = dict(preview_trigger or ({"processingTime": "10 seconds"} if continuous else trigger))
     spark = raw.sparkSession
-    first = start_checked_table(raw, paths, trigger)
+    first = [start_checked_table(raw, paths, trigger)]
     if not continuous:
-        run_until_done([first])
+        run_until_done(first)
+    if repeat_horizon is not None:
+        first.append(start_unique_table(read_checked_stream(spark, paths), paths, repeat_horizon, trigger))
+        if not continuous:
+            run_until_done(first[1:])
     outputs = start_outputs(
         spark, paths, trigger=trigger, preview_trigger=preview, kafka=kafka,
-        dead_letter_topic=dead_letter_topic, preview_rows=preview_rows,
+        dead_letter_topic=dead_letter_topic, preview_rows=preview_rows, unique=repeat_horizon is not None,
     )
-    return [first, *outputs]
+    return [*first, *outputs]
 
 
 def _failure(queries: list[StreamingQuery]) -> RuntimeError | None:

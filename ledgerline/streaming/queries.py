@@ -9,6 +9,7 @@ again with the same root resumes from the checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +82,17 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str = "txn_log", **op
 # --- the job and its outputs ------------------------------------------------------------
 
 
-def run_job(spark: SparkSession, source: str, paths: JobPaths, **options) -> JobPaths:
+def run_job(
+    spark: SparkSession, source: str, paths: JobPaths, repeat_horizon: dt.timedelta | None = None, **options
+) -> JobPaths:
     """Run the whole job over the log-record files at ``source`` until they are drained.
 
     Running it again with the same ``paths`` resumes from the checkpoints: records already
-    processed are skipped and only new files flow through.
+    processed are skipped and only new files flow through. With a ``repeat_horizon`` a
+    transaction id counts once within that time.
     """
     raw = read_log(spark, source, streaming=True, **options)
-    run_until_done(start_job(raw, paths, trigger=DRAIN))
+    run_until_done(start_job(raw, paths, trigger=DRAIN, repeat_horizon=repeat_horizon))
     return paths
 
 

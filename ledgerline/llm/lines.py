@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 #: Marks between the entries of menus and link bars.
 SEPARATORS = {"|", ">", "»", "•", "·", "/", "::"}
-#: Phrases of page furniture; a short line that holds one is removed.
+#: Phrases of page furniture; a short line is removed if they make up more than a third of its words.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
     "log in", "privacy policy", "read more", "share this", "sign up", "subscribe", "terms of use",
 )
+FURNITURE = re.compile(rf"\b(?:{'|'.join(BOILERPLATE)})\b")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -29,7 +30,7 @@ def line_fault(line: str, words: list[str]) -> str | None:
     n = len(words)
     if 3 * sum(w in SEPARATORS for w in words) >= n:
         return "navigation"
-    if n <= 12 and any(phrase in line.lower() for phrase in BOILERPLATE):
+    if n <= 12 and 3 * sum(len(phrase.split()) for phrase in FURNITURE.findall(line.lower())) > n:
         return "boilerplate"
     if 3 * sum(w[-1] in "#*$%&" for w in words) >= n:
         return "symbols"

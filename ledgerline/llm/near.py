@@ -8,6 +8,7 @@ similarity. Documents that share a band of coordinates meet, and the whole texts
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from ledgerline.session import shared_dir
 SHINGLE = 5
 #: Coordinates of a band, and bands: at similarity 0.8 a pair shares none with a chance of 1 in 100,000.
 ROWS, BANDS = 5, 30
+#: Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,9 +41,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of lower-case words, ascending, and how often each occurs.
 
-    A text of one to four words is one shingle; a text without a word has none.
+    A text of one to four words is one shingle; a text without a word has none. In scripts without
+    spaces between words each letter counts as a word.
     """
-    words = (text or "").lower().encode("utf-8", "replace").split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
+    words = text.encode("utf-8", "replace").split()
     if not words:
         return np.zeros(0, np.uint64), np.zeros(0)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -78,6 +78,15 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert found == {i: i - i % 2 for i in range(300)}
 
 
+def test_texts_without_spaces_are_compared_by_letters(spark):
+    rng = random.Random(13)
+    texts = ["".join(chr(0x4E00 + rng.randrange(2_000)) for _ in range(3_000)) for _ in range(3)]
+    texts.append(texts[0][:1_500] + "x" + texts[0][1_501:])
+    assert near.similarity(near.shingles(texts[0]), near.shingles(texts[3])) > 0.99
+    found = {r.doc_id: r.class_id for r in near.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 3: 0}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     near.shared_dir(spark)
@@ -168,6 +177,18 @@ def test_line_rules_and_counts():
     assert cleaned.split("\n") == [good, good, "Nothing else was said about it yesterday."]
     assert lines.judge("")[0] == 0 and not lines.judge("")[7]
     assert lines.judge(good + " It will rain again.")[7]
+    for plain in ("The blog in question was closed for good.", "He read more books than anyone in town."):
+        assert lines.line_fault(plain, plain.split()) is None
+    for bad in ("Accept cookies", "© Acme. All rights reserved.", "Log in or sign up"):
+        assert lines.line_fault(bad, bad.split()) == "boilerplate"
+
+
+def test_line_rules_on_odd_and_empty_documents(spark):
+    docs = documents(spark, ODD)
+    found = {r.doc_id: r.q for r in docs.select("doc_id", lines.quality_of(F.col("text")).alias("q")).collect()}
+    assert [found[i].n_words for i in range(len(ODD))] == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in ODD]
+    assert not any(q.kept for q in found.values())
+    assert docs.limit(0).select(lines.quality_of(F.col("text"))).count() == 0
 
 
 def test_personal_data_and_the_words_that_reveal_it(spark):
@@ -261,7 +282,7 @@ def test_license_notices_with_changed_words():
     notice = licenses.NOTICES["MIT permission"].replace("hereby ", "").replace("copy", "small copy")
     text = f"Some words before. {notice}. Released under the MIT License. Licensed to nobody."
     found = index.find(text, 0.8)
-    assert [f["license"] for f in found] == ["MIT permission", "MIT"]
+    assert [(f["license"], f["template"]) for f in found] == [("MIT", "MIT permission"), ("MIT", "MIT")]
     assert text[found[1]["start"] : found[1]["end"]] == "Released under the MIT License"
     assert 0.9 < found[0]["coverage"] < 1
     assert index.find("nothing here", 0.8) == []
@@ -275,12 +296,39 @@ def test_versions_variants_and_whole_texts_of_licenses():
         "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
         "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
         "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "Mozilla Public License 2.0": "MPL-2.0",
     }.items():
         assert [f["license"] for f in index.find(f"Some words. {said}. More words.", 0.8)] == [name]
     assert index.find("This work is licensed under the GNU General Public License, version 7", 0.8) == []
+    assert index.find("Released under the Acme License. SPDX-License-Identifier: Acme-2.0", 0.8) == []
     for name, text in texts.items():
         found = max(index.find(f"Some words before. {text} And some after.", 0.8), key=lambda f: f["end"] - f["start"])
-        assert found["license"] == name and found["coverage"] > 0.98
+        assert found["template"] == name and found["coverage"] > 0.98
+        assert (found["start"], found["end"]) == (19 + len(text) - len(text.lstrip("\n \t(<*#")), found["end"])
+
+
+def test_alignments_match_a_full_comparison():
+    rng = random.Random(12)
+    for _ in range(300):
+        notice = np.array(rng.choices(range(1, 7), k=rng.randint(1, 9)), np.uint64)
+        words = np.array(rng.choices(range(1, 7), k=rng.randint(0, 14)), np.uint64)
+        best = np.zeros((len(notice) + 1, len(words) + 1), int)
+        for i, a in enumerate(notice):
+            for j, b in enumerate(words):
+                best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + (a == b))
+        n, first, end = licenses.align(notice, words, 0, band=15)
+        assert n == best[-1, -1]
+        assert n == 0 or (0 <= first < end <= len(words) and words[first] in notice and words[end - 1] in notice)
+
+
+def test_license_notices_of_odd_and_empty_documents(spark):
+    docs = documents(spark, ODD + ["Released under the ISC License " * 3_000])
+    found = {r.doc_id: r.found for r in docs.select("doc_id", licenses.licenses_of(F.col("text")).alias("found")).collect()}
+    assert [len(found[i]) for i in range(len(ODD))] == [0] * len(ODD)
+    assert len(found[len(ODD)]) == 3_000 and {f.license for f in found[len(ODD)]} == {"ISC"}
+    assert docs.limit(0).select(licenses.licenses_of(F.col("text"))).count() == 0
 
 
 def test_pipeline_stages_on_odd_and_empty_documents(spark):

@@ -7,6 +7,8 @@ topic in batch and over the live topic as a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from ledgerline import config
 from ledgerline.operators.codec import keyed_json, parse_log
 from ledgerline.operators.enrich import enrich
 from ledgerline.operators.quality import check, invalid_rows, valid_rows
+from ledgerline.operators.versions import PayloadVersion, checked_versions
 from ledgerline.sources.log import read_log
 from ledgerline.sources.tables import read_table, table_path
 
@@ -95,11 +98,15 @@ CHECKED_SCHEMA = T.StructType(
 )
 
 
-def checked_records(raw: DataFrame) -> DataFrame:
-    """Log records parsed and tagged; the raw payload kept only where the record is invalid."""
-    tagged = checked(raw)
+def checked_records(raw: DataFrame, versions: Sequence[PayloadVersion] = ()) -> DataFrame:
+    """Log records parsed and tagged; the raw payload kept only where the record is invalid.
+
+    With further payload ``versions``, each record is read by its own, which ``read_as`` names.
+    """
+    tagged = checked_versions(raw, versions) if versions else checked(raw)
     keep_payload = F.when(F.col("dq_status") == F.lit(config.INVALID), F.col("payload"))
-    return tagged.withColumn("payload", keep_payload).select(*CHECKED_SCHEMA.fieldNames())
+    read_as = ["read_as"] if versions else []
+    return tagged.withColumn("payload", keep_payload).select(*CHECKED_SCHEMA.fieldNames(), *read_as)
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:

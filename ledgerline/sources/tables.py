@@ -81,7 +81,7 @@ def start_table_stream(
         return writer.start()
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_back(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a written table with an explicit schema.
 
     The schema keeps an all-NULL partition column typed and lets a table that has

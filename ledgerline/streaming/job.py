@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
 from ledgerline.operators.repeats import first_deliveries
+from ledgerline.operators.versions import PayloadVersion
 from ledgerline.operators.windows import window_stats
 from ledgerline.plans.pipeline import (
     CHECKED_SCHEMA,
@@ -85,10 +86,12 @@ class JobPaths:
         return f"{self.checkpoints}/{name}"
 
 
-def start_checked_table(raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object]) -> StreamingQuery:
+def start_checked_table(
+    raw: DataFrame, paths: JobPaths, trigger: Mapping[str, object], versions: Sequence[PayloadVersion] = ()
+) -> StreamingQuery:
     """Parse and check the topic once, appending to the checked table."""
     return start_table_stream(
-        checked_records(raw), path=paths.checked, checkpoint=paths.checkpoint("checked"), trigger=trigger
+        checked_records(raw, versions), path=paths.checked, checkpoint=paths.checkpoint("checked"), trigger=trigger
     )
 
 
@@ -205,18 +208,20 @@ def start_job(
     dead_letter_topic: str = config.DEAD_LETTER_TOPIC,
     preview_rows: int = 3,
     repeat_horizon: dt.timedelta | None = None,
+    versions: Sequence[PayloadVersion] = (),
 ) -> list[StreamingQuery]:
     """Start the whole job over the streaming DataFrame ``raw`` and return its queries.
 
     With a continuous trigger all queries run at once. With ``availableNow`` the
     checked table is drained first, so the outputs then see every record. With a
-    ``repeat_horizon`` a transaction id counts once within that time.
+    ``repeat_horizon`` a transaction id counts once within that time. Payload ``versions``
+    besides the base one are read by their own places and rules into the same outputs.
     """
     trigger = dict(trigger or {"processingTime": "30 seconds"})
     continuous = "processingTime" in trigger
     preview = dict(preview_trigger or ({"processingTime": "10 seconds"} if continuous else trigger))
     spark = raw.sparkSession
-    first = [start_checked_table(raw, paths, trigger)]
+    first = [start_checked_table(raw, paths, trigger, versions)]
     if not continuous:
         run_until_done(first)
     if repeat_horizon is not None:

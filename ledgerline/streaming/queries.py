@@ -10,7 +10,7 @@ again with the same root resumes from the checkpoints.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import config
 from ledgerline.operators.codec import parse_log
+from ledgerline.operators.versions import PayloadVersion
 from ledgerline.operators.windows import WINDOW_STATS_COLUMNS, window_stats
 from ledgerline.plans.dead_letters import DEAD_LETTER_SUMMARY_SQL, decode_dead_letters
 from ledgerline.plans.pipeline import (
+    CHECKED_SCHEMA,
     ENRICHED_COLUMNS,
     ENRICHED_LOG_SQL,
     ENRICHED_TABLE_SCHEMA,
@@ -83,16 +85,21 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str = "txn_log", **op
 
 
 def run_job(
-    spark: SparkSession, source: str, paths: JobPaths, repeat_horizon: dt.timedelta | None = None, **options
+    spark: SparkSession,
+    source: str,
+    paths: JobPaths,
+    repeat_horizon: dt.timedelta | None = None,
+    versions: Sequence[PayloadVersion] = (),
+    **options,
 ) -> JobPaths:
     """Run the whole job over the log-record files at ``source`` until they are drained.
 
     Running it again with the same ``paths`` resumes from the checkpoints: records already
     processed are skipped and only new files flow through. With a ``repeat_horizon`` a
-    transaction id counts once within that time.
+    transaction id counts once within that time. Further payload ``versions`` are read too.
     """
     raw = read_log(spark, source, streaming=True, **options)
-    run_until_done(start_job(raw, paths, trigger=DRAIN, repeat_horizon=repeat_horizon))
+    run_until_done(start_job(raw, paths, trigger=DRAIN, repeat_horizon=repeat_horizon, versions=versions))
     return paths
 
 
@@ -100,6 +107,12 @@ def read_enriched_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return read_back(spark, paths.enriched, ENRICHED_TABLE_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
+def read_checked_versions(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """Every record of a job that reads several payload versions, valid or not, with the version it was read as."""
+    schema = T.StructType([*CHECKED_SCHEMA.fields, T.StructField("read_as", T.StringType())])
+    return read_back(spark, paths.checked, schema)
+
+
 def read_window_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return read_back(spark, paths.windows, WINDOW_SCHEMA).select(*WINDOW_STATS_COLUMNS)
 

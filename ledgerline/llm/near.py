@@ -22,6 +22,8 @@ from ledgerline.session import shared_dir
 SHINGLE = 5
 #: Coordinates of a band, and bands: at similarity 0.8 a pair shares none with a chance of 1 in 100,000.
 ROWS, BANDS = 5, 30
+#: Ids that are sent to every task at most; they take about 16 bytes each there.
+SENT_IDS = 2_000_000
 #: Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
 UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -145,10 +147,20 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 
 
+def of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids``, one for each id.
+
+    Up to ``SENT_IDS`` ids go to every task, so that the other texts are never shuffled; more ids are joined.
+    """
+    ids = ids.select("doc_id").distinct().checkpoint()
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (a, b) whose whole texts in ``docs`` (doc_id, text) are similar enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    texts = of_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -289,7 +301,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     others = placed.groupBy("band").agg(other, F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     apart = placed.join(others, "band").select("id", "root", "other").checkpoint()
     crowded = apart.select(F.col("id").alias("doc_id"), "root").distinct()
-    texts = docs.dropDuplicates(["doc_id"]).join(crowded, "doc_id").checkpoint()
+    texts = of_ids(docs, crowded).join(crowded, "doc_id").checkpoint()
 
     def between(links: DataFrame) -> DataFrame:
         """The new links join whole classes, so only the roots of those are followed further."""

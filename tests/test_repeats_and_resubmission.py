@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.operators.repeats import join_spans
+from ledgerline.operators.repeats import first_deliveries, join_spans
 from ledgerline.plans.dead_letters import dead_letter_records
 from ledgerline.session import RunFolders
-from ledgerline.streaming.job import JobPaths
+from ledgerline.sources.tables import start_table_stream
+from ledgerline.streaming.job import JobPaths, run_until_done
 from ledgerline.streaming.queries import read_enriched_table, read_window_table, run_job
 from ledgerline.streaming.resubmit import RESUBMIT_DEAD_LETTERS_SQL, resubmit, resubmit_dead_letters
 from support import compare, duck
@@ -60,6 +61,32 @@ def test_an_id_counts_once_within_the_horizon_across_restarts(spark):
     assert windows == 7  # the last window is still open
 
 
+def test_many_ids_share_a_call_and_are_forgotten_after_the_horizon(spark):
+    """Made-up deliveries of 900 ids: all again within the hour, a third of them long after it, at last a single one."""
+    schema = "id string, at timestamp, place long, large long"
+    parts = [
+        [(f"t{i}", START + dt.timedelta(seconds=i % 60), i) for i in range(900)],
+        [(f"t{i}", START + dt.timedelta(minutes=50), 1000 + i) for i in range(900)],
+        [(f"t{i}", START + dt.timedelta(hours=9), 2000 + i) for i in range(300)],
+        [(f"t{i}", START + dt.timedelta(hours=9, minutes=5), 3000 + i) for i in range(301)],
+        [("t0", START + dt.timedelta(hours=20), 4000)],
+    ]
+    folders = RunFolders(spark, "groups-test")
+    states = []
+    for part in parts:
+        rows = [(*row, 2**62 + row[2] if row[2] % 2 else None) for row in part]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(folders.input("rows"))
+        stream = spark.readStream.schema(schema).parquet(folders.input("rows"))
+        unique = first_deliveries(stream, "id", "at", ["place"], dt.timedelta(hours=1), groups=4)
+        query = start_table_stream(unique, path=folders.output("unique"), checkpoint=folders.checkpoint("unique"))
+        run_until_done([query])
+        states += [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators]
+    assert max(states) == 4 and states[-1] == 1
+    kept = spark.read.schema(schema).parquet(folders.output("unique")).collect()
+    assert all(r.large == (2**62 + r.place if r.place % 2 else None) for r in kept)
+    assert sorted(r.place for r in kept) == [*range(900), *range(2000, 2300), 3300, 4000]
+
+
 @pytest.mark.parametrize("place", ["sf0001", "odd"])
 def test_resubmitted_dead_letters_equal_sql(spark, request, place):
     folder = request.getfixturevalue(place)

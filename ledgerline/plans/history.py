@@ -110,13 +110,14 @@ def account_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def at_historic_rates(rows: DataFrame, history: Sequence[tuple[str, dt.datetime | None, float]]) -> DataFrame:
     """``rows`` with the ``rate`` in force at each event time, and ``amount_usd`` at that rate.
 
-    A currency without a rate at that time, and US dollars always, have the rate 1.
+    A currency without a rate at that time, and US dollars always, have the rate 1. The rates go to the
+    rows, which stay where they are: dealt out by currency, they would meet in a handful of tasks.
     """
     rates = rows.sparkSession.createDataFrame(list(history), "currency string, valid_from timestamp, rate double")
     rates = rates.groupBy("currency").agg(F.sort_array(F.collect_list(F.struct("valid_from", "rate"))).alias("rates"))
     in_force = F.filter("rates", lambda r: r["valid_from"].isNull() | (r["valid_from"] <= F.col("event_ts")))
     rate = F.when(F.col("currency") != "USD", F.try_element_at(in_force, F.lit(-1))["rate"])
-    rated = rows.join(rates, "currency", "left").withColumn("rate", F.coalesce(rate, F.lit(config.FALLBACK_RATE)))
+    rated = rows.join(F.broadcast(rates), "currency", "left").withColumn("rate", F.coalesce(rate, F.lit(config.FALLBACK_RATE)))
     return rated.withColumn("amount_usd", F.col("amount") * F.col("rate")).drop("rates")
 
 

@@ -1,11 +1,13 @@
 """Dead-letter revalidation and the enriched topic."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from ledgerline.config import LOG_SCHEMA
 from ledgerline.plans.dead_letters import revalidate
+from ledgerline.plans.history import at_historic_rates
 from ledgerline.plans.pipeline import ENRICHED_SCHEMA, checked, dead_letters, enriched_log, log_records
 from ledgerline.streaming.queries import stream_enriched_topic
 
@@ -74,3 +76,13 @@ def test_velocity_alerts_match_a_plain_python_scan(spark, sf001):
                 want[(account, w)] = n
     assert got == want
     assert got, "the hot account should raise at least one alert"
+
+
+def test_rates_reach_the_rows_without_dealing_them_out_by_currency(spark):
+    """Made-up rows, most in one currency; they stay in the tasks they are in."""
+    noon = dt.datetime(2026, 3, 4, 12, tzinfo=dt.timezone.utc)
+    currency = F.when(F.col("id") % 10 == 0, "USD").when(F.col("id") % 10 == 1, "XXX").otherwise("EUR")
+    rows = spark.range(0, 1000, 1, 5).select("id", currency.alias("currency"), F.lit(noon).alias("event_ts"), F.lit(2.0).alias("amount"))
+    rated = at_historic_rates(rows, [("EUR", noon, 1.5), ("EUR", None, 1.25), ("USD", None, 3.0)])
+    found = rated.groupBy("currency", "rate", "amount_usd", (F.spark_partition_id() == F.floor(F.col("id") / 200)).alias("stayed")).count().collect()
+    assert {tuple(r) for r in found} == {("USD", 1.0, 2.0, True, 100), ("XXX", 1.0, 2.0, True, 100), ("EUR", 1.5, 3.0, True, 800)}

@@ -85,12 +85,18 @@ def separate(first: np.ndarray, second: np.ndarray, ridge: float = 1e-4, steps:
     """
     if not len(first) or not len(second):
         return np.zeros(first.shape[1]), 0.0
-    x = np.vstack([first, second])
+    n, size = len(first) + len(second), first.shape[1]
     sign = np.r_[np.ones(len(first)), -np.ones(len(second))]
     weight = np.r_[np.full(len(first), 0.5 / len(first)), np.full(len(second), 0.5 / len(second))]
-    centre, spread = x.mean(0), x.std(0) + 1e-4
-    x = np.column_stack([(x - centre) / spread / np.sqrt(x.shape[1]), np.ones(len(x))])
-    rate = 1 / (2 * np.linalg.norm(x * np.sqrt(weight)[:, None]) ** 2 + ridge)
+    # One matrix, filled and scaled in place: it is the largest thing that a task holds.
+    x = np.ones((n, size + 1))
+    x[: len(first), :-1], x[len(first) :, :-1] = first, second
+    features = x[:, :-1]
+    centre = features.mean(0)
+    features -= centre
+    spread = np.sqrt(np.einsum("ij,ij->j", features, features) / n) + 1e-4
+    features /= spread * np.sqrt(size)
+    rate = 1 / (2 * weight @ np.einsum("ij,ij->i", x, x) + ridge)
     fit = ahead = np.zeros(x.shape[1])
     for step in range(steps):
         slack = np.maximum(0, 1 - sign * (x @ ahead))

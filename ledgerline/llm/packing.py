@@ -149,6 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
             if held > 1 << 20:
                 yield _batch(rows, first, schema)
                 rows, held = [], 0
+        encoder.forget()
         if rows:
             yield _batch(rows, first, schema)
 

@@ -109,6 +109,10 @@ class TokenIds:
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         return (np.frombuffer(self.ids(text), "<u4") for text in texts)
 
+    def forget(self) -> None:
+        """Let the cached words go: a Python worker outlives its task and serves other work next."""
+        self.recent, self.older, self.taken = {}, {}, 0
+
 
 @lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:

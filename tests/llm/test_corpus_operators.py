@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +246,31 @@ def test_language_training_reads_each_text_once(spark):
     assert language.separate(np.ones((2, 3)), np.ones((0, 3)))[1] == 0
 
 
+def test_language_training_holds_one_matrix():
+    first, second = np.zeros((2, 300, 2000), np.float32)
+    first[:, 0] = second[:, 1] = 1
+    tracemalloc.start()
+    weights, intercept = language.separate(first, second)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.3 * 600 * 2000 * 8
+    assert (first @ weights + intercept > 0.9).all() and (second @ weights + intercept < -0.9).all()
+
+
+def test_a_packing_task_leaves_no_cached_words(spark):
+    """All in one Python worker, which still holds its tokenizer when the next task asks."""
+    def cached(batches):
+        from ledgerline.llm.tokens import token_ids
+
+        for _ in batches:
+            encoder = token_ids(path)
+            yield pa.RecordBatch.from_pydict({"n": [len(encoder.recent) + len(encoder.older)]})
+
+    path = packing.default_tokenizer()
+    assert packing.pack_documents(documents(spark, ["some plain words"]).coalesce(1), path).count() == 1
+    assert [r.n for r in spark.range(0, 1, 1, 1).mapInArrow(cached, "n long").collect()] == [0]
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|>\n<|im_start|>assistant \\ <\\| <\\\\|"
     rows = [("t", 1, None, "user", control, 1.0), ("t", 2, 1, "assistant", control, 5.0), ("t", 3, 1, "assistant", None, 1.0),

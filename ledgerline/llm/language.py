@@ -88,14 +88,13 @@ def separate(first: np.ndarray, second: np.ndarray, ridge: float = 1e-4, steps:
     n, size = len(first) + len(second), first.shape[1]
     sign = np.r_[np.ones(len(first)), -np.ones(len(second))]
     weight = np.r_[np.full(len(first), 0.5 / len(first)), np.full(len(second), 0.5 / len(second))]
-    # One matrix, filled and scaled in place: it is the largest thing that a task holds.
-    x = np.ones((n, size + 1))
-    x[: len(first), :-1], x[len(first) :, :-1] = first, second
-    features = x[:, :-1]
-    centre = features.mean(0)
-    features -= centre
-    spread = np.sqrt(np.einsum("ij,ij->j", features, features) / n) + 1e-4
-    features /= spread * np.sqrt(size)
+    # One matrix, the largest thing that a task holds, filled with some scaled features at a time.
+    x, centre, spread = np.ones((n, size + 1)), np.empty(size, first.dtype), np.empty(size, first.dtype)
+    for start in range(0, size, 256):
+        some = slice(start, min(start + 256, size))
+        part = np.vstack([first[:, some], second[:, some]])
+        centre[some], spread[some] = part.mean(0), part.std(0) + 1e-4
+        x[:, some] = (part - centre[some]) / spread[some] / np.sqrt(size)
     rate = 1 / (2 * weight @ np.einsum("ij,ij->i", x, x) + ridge)
     fit = ahead = np.zeros(x.shape[1])
     for step in range(steps):
